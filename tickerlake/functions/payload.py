@@ -20,17 +20,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def classify_body(body) -> Column:
-    """Label a body invalid, error, empty, no_series or ok.
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column -> Column).
 
-    The first matching rule wins and only key presence is tested:
-    not an object (or NULL) -> invalid; has 'Error Message' -> error;
-    no keys -> empty; no series key -> no_series; else ok.
+    Filters, generators and lambdas do not share common subexpressions, so an
+    expensive parse used several times would run several times per row.
+    Binding it as a lambda variable makes it run exactly once.
     """
-    body = _col(body)
-    keys = F.json_object_keys(body)
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def status_from_keys(keys: Column) -> Column:
+    """Status of a body from its top-level keys (NULL keys: not an object)."""
     return (
-        F.when(body.isNull() | keys.isNull(), F.lit("invalid"))
+        F.when(keys.isNull(), F.lit("invalid"))
         .when(F.array_contains(keys, ERROR), F.lit("error"))
         .when(F.size(keys) == 0, F.lit("empty"))
         .when(~F.array_contains(keys, SERIES), F.lit("no_series"))
@@ -38,6 +41,17 @@ def classify_body(body) -> Column:
     )
 
 
+def classify_body(body) -> Column:
+    """Label a body invalid, error, empty, no_series or ok.
+
+    The first matching rule wins and only key presence is tested:
+    not an object (or NULL) -> invalid; has 'Error Message' -> error;
+    no keys -> empty; no series key -> no_series; else ok.  The body is
+    scanned once for its top-level keys, without building the series.
+    """
+    return let(F.json_object_keys(_col(body)), status_from_keys)
+
+
 def invalid_detail(body) -> Column:
     """Why a body is invalid: null_body, not_json or not_object."""
     body = _col(body)
@@ -61,25 +75,29 @@ def last_wins_entries(m) -> Column:
     sort; otherwise keys are sorted with their position and only the last
     position of each key survives.  Cost is O(n log n) per body, no shuffle.
     """
-    m = _col(m)
-    entries = F.map_entries(m)
-    keys = F.map_keys(m)
-    order = F.array_sort(
-        F.transform(entries, lambda e, i: F.struct(e["key"].alias("k"), i.alias("i")))
-    )
-    kept = F.filter(
-        order,
-        lambda s, j: (j == F.size(order) - 1) | (F.get(order, j + 1)["k"] != s["k"]),
-    )
-    deduped = F.transform(
-        kept,
-        lambda s: F.struct(
-            s["k"].alias("key"), F.element_at(entries, s["i"] + 1)["value"].alias("value")
-        ),
-    )
-    return F.when(
-        F.size(F.array_distinct(keys)) == F.size(keys), entries
-    ).otherwise(deduped)
+    def dedup(entries: Column) -> Column:
+        order = F.array_sort(
+            F.transform(entries, lambda e, i: F.struct(e["key"].alias("k"), i.alias("i")))
+        )
+
+        def keep_last(o: Column) -> Column:
+            kept = F.filter(
+                o, lambda s, j: (j == F.size(o) - 1) | (F.get(o, j + 1)["k"] != s["k"])
+            )
+            return F.transform(
+                kept,
+                lambda s: F.struct(
+                    s["k"].alias("key"), F.element_at(entries, s["i"] + 1)["value"].alias("value")
+                ),
+            )
+
+        return let(order, keep_last)
+
+    def pick(entries: Column) -> Column:
+        keys = F.transform(entries, lambda e: e["key"])
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(dedup(entries))
+
+    return let(F.map_entries(_col(m)), pick)
 
 
 def distinct_key_count(m) -> Column:

@@ -7,7 +7,7 @@ number of distinct days, and costs one row per date entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import day_key, parse_day, parse_price, parse_volume, week_keys
@@ -20,6 +20,7 @@ from tickerlake.functions.payload import (
     distinct_key_count,
     landing_symbol,
     last_wins_entries,
+    let,
     null_value_count,
 )
 
@@ -112,17 +113,19 @@ def series_entries(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Adds ``meta_symbol``, ``data_str`` and ``bar`` (a map of field -> text,
     NULL when the bar is JSON null).  Bodies without a series give no rows.
     """
-    p = decode_payload("body")
-    exploded = df.select(
-        *keep,
-        p.getField(META)["2. Symbol"].alias("meta_symbol"),
-        F.explode(last_wins_entries(p.getField(SERIES))).alias("entry"),
-    )
-    return exploded.select(
-        *keep, "meta_symbol",
-        F.col("entry.key").alias("data_str"),
-        F.col("entry.value").alias("bar"),
-    )
+    def rows(p: Column) -> Column:
+        meta_symbol = p.getField(META)["2. Symbol"]
+        return F.transform(
+            last_wins_entries(p.getField(SERIES)),
+            lambda e: F.struct(
+                meta_symbol.alias("meta_symbol"),
+                e["key"].alias("data_str"),
+                e["value"].alias("bar"),
+            ),
+        )
+
+    exploded = df.select(*keep, F.explode(let(decode_payload("body"), rows)).alias("entry"))
+    return exploded.select(*keep, "entry.*")
 
 
 def unpivot_series(ok_bodies: DataFrame) -> DataFrame:
