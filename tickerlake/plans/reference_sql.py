@@ -340,9 +340,10 @@ def _json_text(path: str) -> str:
     return f"CASE WHEN is_obj THEN json_extract_string(doc, '{path}') END"
 
 
-_SILVER_NEWS = f"""
+def _silver_news(where: str = "true") -> str:
+    return f"""
 exports AS (
-  SELECT DISTINCT export_id, export_date, position, doc FROM news_exports
+  SELECT DISTINCT export_id, export_date, position, doc FROM news_exports WHERE {where}
 ),
 docs AS (
   SELECT *, coalesce(json_valid(doc) AND json_type(doc) = 'OBJECT', false) AS is_obj FROM exports
@@ -361,6 +362,9 @@ silver AS (
   SELECT *, strftime(data_coleta AT TIME ZONE 'UTC', '%Y-%m-%d') AS data_particao FROM silver_news
 )"""
 
+
+_SILVER_NEWS = _silver_news()
+
 _NEWS_COLS = ("noticias_id, titulo_noticia, link_noticia, categoria_noticia, fonte_noticia, "
               "data_coleta, data_particao")
 
@@ -436,6 +440,88 @@ checked AS (
 SELECT export_id, export_date, position, reason, doc FROM checked WHERE reason IS NOT NULL
 """
 
+# -- lake writes, read back --------------------------------------------------------
+
+LAND_QUOTE_RESPONSES_SQL = f"""
+WITH {_LANDED}
+SELECT land_symbol AS symbol, snapshot_date, response_id, status, body FROM landed
+"""
+
+SCAN_QUOTE_RESPONSES_SQL = f"""
+WITH {_LANDED}
+SELECT land_symbol AS symbol, snapshot_date, body FROM landed
+"""
+
+READ_BRONZE_QUOTES_SQL = f"""
+WITH {_LANDED}, {_entries("landed")}
+SELECT l.land_symbol AS symbol, l.snapshot_date,
+       json_extract_string(l.body, '$."Meta Data"."2. Symbol"') AS meta_symbol,
+       CASE WHEN l.status = 'ok' THEN CAST(count(e.data_str) AS INTEGER) END AS series_size,
+       CASE WHEN l.status = 'ok' THEN CAST(count(CASE WHEN e.bar_type = 'NULL' THEN 1 END) AS INTEGER) END
+         AS null_bars,
+       false AS corrupt
+FROM landed l LEFT JOIN entries e ON e.response_id = l.response_id
+GROUP BY l.land_symbol, l.snapshot_date, l.body, l.status
+"""
+
+READ_BRONZE_NEWS_SQL = """
+WITH exports AS (SELECT DISTINCT export_id, export_date, position, doc FROM news_exports),
+docs AS (SELECT *, coalesce(json_valid(doc) AND json_type(doc) = 'OBJECT', false) AS is_obj FROM exports)
+SELECT export_date,
+       CASE WHEN is_obj THEN json_extract_string(doc, '$._id."$oid"') END AS oid,
+       CASE WHEN is_obj THEN json_extract_string(doc, '$.titulo') END AS titulo,
+       CASE WHEN is_obj THEN json_extract_string(doc, '$.link') END AS link,
+       CASE WHEN is_obj THEN json_extract_string(doc, '$.categoria') END AS categoria,
+       CASE WHEN is_obj THEN json_extract_string(doc, '$.fonte') END AS fonte,
+       CASE WHEN is_obj THEN json_extract_string(doc, '$.data_coleta."$date"') END AS date_text,
+       CASE WHEN NOT is_obj THEN doc END AS corrupt_record
+FROM docs
+"""
+
+EXPORT_NEWS_TO_BRONZE_SQL = """
+SELECT DATE '2025-03-31' AS export_date, {'$oid': _id} AS _id, titulo, link, categoria, fonte,
+       {'$date': strftime(data_coleta AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ')} AS data_coleta
+FROM news_documents
+"""
+
+EXTENDED_JSON_ROUND_TRIP_SQL = """
+SELECT _id, titulo, link, categoria, fonte, data_coleta FROM news_documents
+"""
+
+READ_SILVER_RANGE_SQL = f"""
+WITH {_SILVER}
+SELECT {_SILVER_COLS} FROM silver
+WHERE data_referencia BETWEEN DATE '2024-12-23' AND DATE '2025-01-05'
+"""
+
+RUN_DAILY_LOAD_SQL = f"""
+WITH {_silver_news("export_date < DATE '2025-03-31'")},
+today AS (
+  SELECT categoria AS categoria_noticia,
+         strftime(data_coleta AT TIME ZONE 'UTC', '%Y-%m-%d') AS data_particao
+  FROM news_documents
+),
+all_rows AS (
+  SELECT data_particao, categoria_noticia FROM silver
+  UNION ALL SELECT data_particao, categoria_noticia FROM today
+)
+SELECT data_particao, categoria_noticia, count(*) AS total_noticias FROM all_rows GROUP BY ALL
+"""
+
+RECORD_SOURCE_VOLUMES_SQL = f"""
+SELECT * FROM ({QUOTE_SOURCE_VOLUME_SQL})
+UNION ALL
+SELECT * FROM ({NEWS_SOURCE_VOLUME_SQL})
+"""
+
+APPEND_VOLUME_METRICS_SQL = f"""
+SELECT data_referencia, fonte, volumetria_registros FROM volume_metrics
+UNION ALL
+SELECT * FROM ({RECORD_SOURCE_VOLUMES_SQL})
+"""
+
+TRANSFORM_BRONZE_TO_GOLD_SQL = WEEKLY_QUOTE_SUMMARY_SQL
+
 # -- by query name -----------------------------------------------------------------
 
 BY_QUERY = {
@@ -471,4 +557,15 @@ BY_QUERY = {
     "news_export_repeats": NEWS_EXPORT_REPEATS_SQL,
     "parse_instants": PARSE_INSTANTS_SQL,
     "quarantine_bad_exports": QUARANTINE_BAD_EXPORTS_SQL,
+    "land_quote_responses": LAND_QUOTE_RESPONSES_SQL,
+    "scan_quote_responses": SCAN_QUOTE_RESPONSES_SQL,
+    "read_bronze_quotes": READ_BRONZE_QUOTES_SQL,
+    "read_bronze_news": READ_BRONZE_NEWS_SQL,
+    "export_news_to_bronze": EXPORT_NEWS_TO_BRONZE_SQL,
+    "extended_json_round_trip": EXTENDED_JSON_ROUND_TRIP_SQL,
+    "read_silver_range": READ_SILVER_RANGE_SQL,
+    "run_daily_load": RUN_DAILY_LOAD_SQL,
+    "record_source_volumes": RECORD_SOURCE_VOLUMES_SQL,
+    "append_volume_metrics": APPEND_VOLUME_METRICS_SQL,
+    "transform_bronze_to_gold": TRANSFORM_BRONZE_TO_GOLD_SQL,
 }
