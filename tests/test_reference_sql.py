@@ -13,7 +13,7 @@ from tickerlake.plans.reference_sql import BY_QUERY
 
 JOBS = {
     **{n: getattr(quote_reports, n) for n in (
-        "classify_quote_responses", "response_policy", "unpivot_series", "silver_quotes",
+        "classify_quote_responses", "response_policy", "parse_quote_payload", "unpivot_series", "silver_quotes",
         "weekly_quote_summary", "weekly_quote_summary_iso_week", "weekly_quote_summary_latest",
         "weekly_quote_summary_corrected", "latest_snapshot_quotes", "week_keys", "parse_numbers",
         "parse_days", "snapshot_overlap", "restated_quote_bars", "lake_volume_counts",

@@ -121,6 +121,23 @@ SELECT response_id, status,
 FROM classified
 """
 
+PARSE_QUOTE_PAYLOAD_SQL = f"""
+WITH {_RESPONSES}, {_entries("classified")},
+sizes AS (
+  SELECT response_id, count(*) AS series_size, count(CASE WHEN bar_type = 'NULL' THEN 1 END) AS null_bars
+  FROM entries GROUP BY response_id
+)
+SELECT c.response_id,
+       json_extract_string(c.body, '$."Meta Data"."2. Symbol"') AS meta_symbol,
+       json_extract_string(c.body, '$."Meta Data"."3. Last Refreshed"') AS last_refreshed,
+       CASE WHEN c.status = 'ok' THEN CAST(coalesce(s.series_size, 0) AS INTEGER) END AS series_size,
+       CASE WHEN c.status = 'ok' THEN CAST(coalesce(s.null_bars, 0) AS INTEGER) END AS null_bars,
+       json_extract_string(c.body, '$."Error Message"') AS error_message,
+       coalesce(json_extract_string(c.body, '$.Information'), json_extract_string(c.body, '$.Note')) AS information
+FROM classified c LEFT JOIN sizes s ON s.response_id = c.response_id
+WHERE c.status <> 'invalid'
+"""
+
 UNPIVOT_SERIES_SQL = f"""
 WITH {_RESPONSES}, {_entries("classified")}
 SELECT response_id, meta_symbol AS symbol, data_str, bar_type = 'NULL' AS bar_is_null,
@@ -527,6 +544,7 @@ TRANSFORM_BRONZE_TO_GOLD_SQL = WEEKLY_QUOTE_SUMMARY_SQL
 BY_QUERY = {
     "classify_quote_responses": CLASSIFY_QUOTE_RESPONSES_SQL,
     "response_policy": RESPONSE_POLICY_SQL,
+    "parse_quote_payload": PARSE_QUOTE_PAYLOAD_SQL,
     "unpivot_series": UNPIVOT_SERIES_SQL,
     "silver_quotes": SILVER_QUOTES_SQL,
     "weekly_quote_summary": WEEKLY_QUOTE_SUMMARY_SQL,
