@@ -69,9 +69,10 @@ def select_landing_winners(classified: DataFrame) -> DataFrame:
 
     Only ok and no_series bodies are candidates; the latest ``fetched_at``
     wins, then the larger ``response_id``.  The winner is chosen on narrow
-    columns with a partial (map-side) aggregate, and the bodies are then
-    semi-joined to the winning ids, so losing bodies never cross the
-    network.  Exact copies of the winner are collapsed after the join.
+    columns with a partial (map-side) aggregate, then the raw rows are
+    joined to the winning ids: losing bodies never cross the network, the
+    body side needs no second parse, and adaptive execution broadcasts the
+    ids when they are small.  Exact copies of a winner are collapsed last.
     """
     cands = classified.where(F.col("status").isin(*LANDED_STATUSES))
     winners = (
@@ -79,12 +80,14 @@ def select_landing_winners(classified: DataFrame) -> DataFrame:
             landing_symbol("symbol").alias("land_symbol"),
             "snapshot_date",
             F.struct("fetched_at", "response_id").alias("rank"),
-            "response_id",
+            F.struct("response_id", "status").alias("w"),
         )
         .groupBy("land_symbol", "snapshot_date")
-        .agg(F.max_by("response_id", "rank").alias("response_id"))
+        .agg(F.max_by("w", "rank").alias("w"))
+        .select("w.response_id", "w.status")
     )
-    landed = cands.join(winners.select("response_id"), "response_id", "left_semi")
+    raw = classified.select("response_id", "symbol", "snapshot_date", "fetched_at", "body")
+    landed = raw.join(winners, "response_id")
     return landed.dropDuplicates(["response_id"]).select(
         landing_symbol("symbol").alias("symbol"),
         "snapshot_date", "response_id", "status", "body", "fetched_at",
