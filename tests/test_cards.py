@@ -129,7 +129,7 @@ def test_new_cards_per_crawl(spark):
         (url, card(href='href="/a"')),
     ])
     new = sorted((r["page_id"], r["position"], r["link"]) for r in
-                 C.new_cards_per_crawl(C.kept_cards_absolute(pages), pages).collect())
+                 C.new_cards_per_crawl(pages).collect())
     assert new == [
         (1, 0, f"{url[:20]}/a"), (1, 1, f"{url[:20]}/b"),
         (2, 1, f"{url[:20]}/c"), (2, 2, f"{url[:20]}/c"),
@@ -152,3 +152,19 @@ def test_cards_agree_with_a_direct_parse(spark, folder):
     totals = audit.agg(F.sum("found"), F.sum("kept")).first()
     assert totals[0] == len(expected)
     assert totals[1] == card_reports.complete_cards(spark, path).count()
+
+
+def test_previous_in_group_matches_a_window(spark):
+    """The skew-safe shift equals a plain window lag, with one hot group."""
+    from pyspark.sql import Window
+
+    from tickerlake.operators.sequence import previous_in_group
+
+    rows = [("hot", i // 3, i) for i in range(300)] + [(f"u{i % 7}", i, 1000 + i) for i in range(50)]
+    rows.append((None, 5, 2000))
+    df = spark.createDataFrame(rows, "g string, t int, id int")
+    got = previous_in_group(df, "g", ["t", "id"], ["id", "t"], partitions=9)
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = df.select("*", F.lag("id").over(w).alias("prev_id"), F.lag("t").over(w).alias("prev_t"))
+    key = lambda r: (str(r[0]), r[1], r[2])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)

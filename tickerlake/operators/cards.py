@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions.parsing import absolute_link, url_origin
 from tickerlake.operators import html_cards
+from tickerlake.operators.sequence import previous_in_group
 
 # Workers receive the parser by value and need not import this package.
 cloudpickle.register_pickle_by_value(html_cards)
@@ -129,33 +130,40 @@ def to_news_documents(kept: DataFrame, collected_at: dt.datetime, source: str) -
 def layout_change_alerts(counts: DataFrame) -> DataFrame:
     """Crawls with no cards whose previous crawl of the same url had some.
 
-    The lag runs over each url's crawls; a url is one listing page, whose
-    crawl count grows with time, not with the size of the site.
+    Each crawl is linked to its predecessor (by crawl time, then page id)
+    with a skew-safe shift, so a url crawled far more often than others is
+    still spread over many tasks.
     """
     crawls = counts.where(~F.col("fetch_failed")).select("page_id", "url", "fetched_at", "found")
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    prev = crawls.select(
-        "page_id", "url", "fetched_at", "found",
-        F.lag("page_id").over(w).alias("previous_page_id"),
-        F.lag("found").over(w).alias("previous_found"),
-    )
-    return prev.where((F.col("found") == 0) & (F.col("previous_found") > 0)).select(
-        "page_id", "url", "fetched_at", "previous_page_id", "previous_found"
+    prev = previous_in_group(crawls, "url", ["fetched_at", "page_id"], ["page_id", "found"])
+    return prev.where((F.col("found") == 0) & (F.col("prev_found") > 0)).select(
+        "page_id", "url", "fetched_at",
+        F.col("prev_page_id").alias("previous_page_id"), F.col("prev_found").alias("previous_found"),
     )
 
 
-def new_cards_per_crawl(kept_abs: DataFrame, pages: DataFrame) -> DataFrame:
+def new_cards_per_crawl(pages: DataFrame) -> DataFrame:
     """Kept cards whose absolute link was not on the url's previous crawl.
 
-    Each crawl is linked to its predecessor with a lag over the url's
-    crawls (narrow rows only), then cards anti-join the predecessor's links
-    on (previous page, link): an equi-join, never a pairing within a url.
+    Pages are parsed once; each crawl carries the set of its kept links,
+    and a skew-safe shift hands every crawl the set of its predecessor (by
+    crawl time, then page id).  A card is new when its link is not in that
+    set, so no join and no pairing of cards within a url is needed.
     """
-    crawls = pages.where(F.col("html").isNotNull()).select("page_id", "url", "fetched_at")
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    prev = crawls.select("page_id", F.lag("page_id").over(w).alias("prev_page_id"))
-    cards = kept_abs.join(prev, "page_id")
-    seen = kept_abs.select(F.col("page_id").alias("prev_page_id"), "link").distinct()
-    return cards.join(seen, ["prev_page_id", "link"], "left_anti").select(
-        "page_id", "position", "link", "titulo", "categoria"
+    pc = page_cards(pages.where(F.col("html").isNotNull()), keep=("url", "fetched_at"))
+    origin = url_origin("url")
+    kept = F.transform(
+        F.filter("cards", is_complete),
+        lambda c: c.withField("link", absolute_link(c["link"], origin)),
+    )
+    crawls = pc.select("page_id", "url", "fetched_at", kept.alias("kept")).select(
+        "*", F.array_distinct(F.transform("kept", lambda c: c["link"])).alias("links")
+    )
+    linked = previous_in_group(crawls, "url", ["fetched_at", "page_id"], ["links"])
+    fresh = F.filter(
+        "kept",
+        lambda c: F.col("prev_links").isNull() | ~F.array_contains(F.col("prev_links"), c["link"]),
+    )
+    return linked.select("page_id", F.explode(fresh).alias("c")).select(
+        "page_id", "c.position", "c.link", "c.titulo", "c.categoria"
     )

@@ -64,5 +64,4 @@ def layout_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_cards_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept cards not already on the previous crawl of the same page."""
-    pages = _pages(spark, data_dir)
-    return C.new_cards_per_crawl(C.kept_cards_absolute(pages), pages)
+    return C.new_cards_per_crawl(_pages(spark, data_dir))
