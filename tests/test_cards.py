@@ -168,3 +168,34 @@ def test_previous_in_group_matches_a_window(spark):
     want = df.select("*", F.lag("id").over(w).alias("prev_id"), F.lag("t").over(w).alias("prev_t"))
     key = lambda r: (str(r[0]), r[1], r[2])
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+@pytest.mark.parametrize("folder", ("sf0.01", "odd"))
+def test_crawl_sequence_reports_agree_with_brute_force(spark, folder):
+    """Layout alerts and new cards equal a direct walk over each url's crawls."""
+    path = os.path.join(data_root(), folder)
+    pages = spark.read.parquet(f"{path}/news_pages.parquet").collect()
+    by_url = {}
+    for p in pages:
+        if p["html"] is not None:
+            by_url.setdefault(p["url"], []).append(p)
+    alerts, new = [], []
+    for url, crawls in by_url.items():
+        origin = "/".join(url.split("/")[:3])
+        crawls.sort(key=lambda p: (p["fetched_at"], p["page_id"]))
+        prev_found, prev_links, prev_id = None, None, None
+        for p in crawls:
+            cards = extract_one(p["html"])
+            kept = [(pos, t, l if l.startswith("http") else origin + l, c)
+                    for pos, t, l, c in cards if t and l is not None and c is not None]
+            if not cards and prev_found:
+                alerts.append((p["page_id"], prev_id, prev_found))
+            for pos, t, l, c in kept:
+                if prev_links is None or l not in prev_links:
+                    new.append((p["page_id"], pos, l, t, c))
+            prev_found, prev_links, prev_id = len(cards), {k[2] for k in kept}, p["page_id"]
+    got_alerts = sorted((r["page_id"], r["previous_page_id"], r["previous_found"])
+                        for r in card_reports.layout_change_alerts(spark, path).collect())
+    assert got_alerts == sorted(alerts)
+    got_new = sorted(tuple(r) for r in card_reports.new_cards_per_crawl(spark, path).collect())
+    assert got_new == sorted(new)
