@@ -45,7 +45,7 @@ def test_weekly_latest_stream(spark, tmp_root):
     for i, w in enumerate(_waves(responses, "d")):
         w.drop("d").coalesce(1).write.parquet(f"{tmp_root}/in/w={i}")
         _drain(weekly_latest.start_weekly_latest(
-            spark, f"{tmp_root}/in/*", f"{tmp_root}/store", f"{tmp_root}/out", f"{tmp_root}/ck", buckets=4))
+            spark, f"{tmp_root}/in/*", f"{tmp_root}/state", f"{tmp_root}/out", f"{tmp_root}/ck", buckets=4))
     expected = weekly_latest.weekly_latest(read_table(spark, path, "quote_responses"))
     assert spark_rows(weekly_latest.read_weekly_latest(spark, f"{tmp_root}/out")) == spark_rows(expected)
 
@@ -60,3 +60,30 @@ def test_incremental_silver(spark, tmp_root):
     _drain(incremental_silver.start_incremental_silver(spark, tmp_root, f"{tmp_root}/silver", f"{tmp_root}/ck"))
     got = incremental_silver.read_incremental_silver(spark, f"{tmp_root}/silver")
     assert spark_rows(got) == spark_rows(Q.silver_quotes(landed))
+
+
+def test_weekly_latest_stream_retracts_replaced_bodies(spark, tmp_root):
+    """A later call replacing a body removes that body's bars, even when its
+    bucket is left without any."""
+    import datetime as dt
+    import json
+
+    from tickerlake.schemas import QUOTE_RESPONSES
+
+    def body(close):
+        return json.dumps({"Meta Data": {"2. Symbol": "AAA3.SA"}, "Time Series (Daily)": {
+            "2025-01-02": {"1. open": "1", "2. high": "2", "3. low": "0.5", "4. close": str(close),
+                           "5. volume": "10"}}})
+
+    waves = [
+        [(1, "AAA3.SA", dt.date(2025, 1, 2), dt.datetime(2025, 1, 2, 18), 200, body(1.5))],
+        [(2, "AAA3.SA", dt.date(2025, 1, 2), dt.datetime(2025, 1, 2, 19), 200, '{"Note": "busy"}')],
+        # an older call arriving late never wins
+        [(3, "AAA3.SA", dt.date(2025, 1, 2), dt.datetime(2025, 1, 2, 17), 200, body(9.0))],
+    ]
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, QUOTE_RESPONSES).coalesce(1).write.parquet(f"{tmp_root}/in/w={i}")
+        _drain(weekly_latest.start_weekly_latest(
+            spark, f"{tmp_root}/in/*", f"{tmp_root}/state", f"{tmp_root}/out", f"{tmp_root}/ck", buckets=2))
+        got = weekly_latest.read_weekly_latest(spark, f"{tmp_root}/out").collect()
+        assert len(got) == (1 if i == 0 else 0)

@@ -1,5 +1,19 @@
 """The deduplicated weekly quote report kept current from arriving quote
-responses, late calls included."""
+responses, late calls included.
+
+State lives in two tables partitioned by a bucket of the normal symbol:
+
+- ``winners``: per landing key (normal symbol, snapshot day) the call that
+  currently wins (latest ``fetched_at``, then larger ``response_id``);
+- ``bars``: the typed non-null bars of those winning bodies.
+
+A micro-batch parses only its own bodies.  Keys whose winner changed have
+their bars replaced; a call that loses never becomes a winner later, so
+nothing else is kept.  The weekly rows of the touched buckets are then
+recomputed from the stored bars (columnar, no JSON) and replace those
+buckets of the report.  Every rewrite is idempotent, so a batch replayed
+after a failure leaves the same tables.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +23,14 @@ from pyspark.sql import functions as F
 from tickerlake.functions.payload import landing_symbol
 from tickerlake.operators import quotes as Q
 from tickerlake.schemas import GOLD_WEEKLY_QUOTES, QUOTE_RESPONSES
+from tickerlake.session import checkpoint_dir
 
 BUCKET = "symbol_bucket"
+# One marker row per touched bucket keeps a bucket's partition present when
+# all of its rows go away; without it a dynamic overwrite would leave the
+# old partition in place.
+MARKER = "_bucket_marker"
+_WINNER_COLS = ("land_symbol", "snapshot_date", "fetched_at", "response_id", BUCKET)
 
 
 def symbol_bucket(symbol, buckets: int) -> F.Column:
@@ -25,51 +45,94 @@ def weekly_latest(responses: DataFrame) -> DataFrame:
     return Q.weekly_quote_summary(Q.latest_snapshot_quotes(silver))
 
 
-def merge_weekly_batch(batch: DataFrame, batch_id: int, store: str, target: str, buckets: int) -> None:
-    """Add a batch of responses to the response store and recompute the
-    weekly rows of the symbol buckets it touches.
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
-    The store is partitioned by (bucket, batch id): replaying a batch
-    rewrites its own partitions only.  A later call replaces an earlier
-    body, and a late snapshot enters its days, because every touched
-    bucket is recomputed from all responses it holds.
-    """
-    spark = batch.sparkSession
-    rows = batch.select(*QUOTE_RESPONSES.fieldNames(), symbol_bucket("symbol", buckets).alias(BUCKET))
+
+def _replace_buckets(df: DataFrame, path: str) -> None:
     (
-        rows.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, "batch_id")
-        .parquet(store)
+        .partitionBy(BUCKET)
+        .parquet(path)
     )
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+
+
+def _with_markers(df: DataFrame, touched: list[int]) -> DataFrame:
+    spark = df.sparkSession
+    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != BUCKET],
+        BUCKET,
+    )
+    return df.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True)))
+
+
+def merge_weekly_batch(batch: DataFrame, state: str, target: str, buckets: int) -> None:
+    """Fold one micro-batch of responses into the state and the report."""
+    spark = batch.sparkSession
+    checkpoint_dir(spark)
+    winners_path, bars_path = f"{state}/winners", f"{state}/bars"
+    fresh = Q.select_landing_winners(Q.classify_quote_responses(batch)).select(
+        "symbol", "snapshot_date", "fetched_at", "response_id", "body",
+        symbol_bucket("symbol", buckets).alias(BUCKET),
+    ).withColumnRenamed("symbol", "land_symbol")
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    held = spark.read.parquet(store).where(F.col(BUCKET).isin(touched))
-    weekly = weekly_latest(held.select(*QUOTE_RESPONSES.fieldNames())).withColumn(
-        BUCKET, symbol_bucket("symbol", buckets)
+    in_touched = F.col(BUCKET).isin(touched)
+    key = ["land_symbol", "snapshot_date"]
+    rank = F.struct("fetched_at", "response_id")
+
+    old_winners = (
+        spark.read.parquet(winners_path).where(in_touched).select(*_WINNER_COLS)
+        if _exists(spark, winners_path) else None
     )
-    (
-        weekly.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
+    candidates = fresh.select(*_WINNER_COLS)
+    if old_winners is not None:
+        candidates = candidates.unionByName(old_winners)
+    winners = (
+        candidates.groupBy(*key, BUCKET)
+        .agg(F.max_by(F.struct("fetched_at", "response_id"), rank).alias("w"))
+        .select(*key, "w.fetched_at", "w.response_id", BUCKET)
+        .checkpoint(eager=True)
+    )
+    # Bodies of this batch that now win their key, typed once.
+    won = fresh.join(winners.select("response_id", *key), ["response_id", *key], "left_semi")
+    new_bars = Q.silver_quotes(won, keep=(*key, "response_id", BUCKET))
+    changed = won.select(*key).distinct()
+    bars = new_bars
+    if _exists(spark, bars_path):
+        kept = (
+            spark.read.parquet(bars_path).where(in_touched & ~F.col(MARKER))
+            .drop(MARKER)
+            .join(changed, key, "left_anti")
+        )
+        bars = kept.unionByName(new_bars)
+    bars = _with_markers(bars, touched).checkpoint(eager=True)
+    _replace_buckets(winners, winners_path)
+    _replace_buckets(bars, bars_path)
+
+    stored = spark.read.parquet(bars_path).where(in_touched & ~F.col(MARKER))
+    weekly = Q.weekly_quote_summary(Q.latest_snapshot_quotes(stored)).withColumn(
+        BUCKET, symbol_bucket("symbol", buckets)
     )
+    _replace_buckets(_with_markers(weekly, touched), target)
 
 
-def start_weekly_latest(spark: SparkSession, source_dir: str, store: str, target: str,
+def start_weekly_latest(spark: SparkSession, source_dir: str, state: str, target: str,
                         checkpoint: str, buckets: int = 64, files_per_batch: int | None = 1,
                         available_now: bool = True):
     """Stream response files (Parquet rows of ``quote_responses``) into the
-    weekly report at ``target``."""
+    weekly report at ``target``, keeping winners and bars under ``state``."""
     reader = spark.readStream.schema(QUOTE_RESPONSES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(source_dir)
     writer = (
         source.writeStream.foreachBatch(
-            lambda df, batch_id: merge_weekly_batch(df, batch_id, store, target, buckets)
+            lambda df, _batch_id: merge_weekly_batch(df, state, target, buckets)
         )
         .option("checkpointLocation", checkpoint)
     )
@@ -78,4 +141,4 @@ def start_weekly_latest(spark: SparkSession, source_dir: str, store: str, target
 
 
 def read_weekly_latest(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*GOLD_WEEKLY_QUOTES.fieldNames())
+    return spark.read.parquet(target).where(~F.col(MARKER)).select(*GOLD_WEEKLY_QUOTES.fieldNames())
