@@ -204,6 +204,48 @@ def weekly_quote_summary(silver: DataFrame, iso_year: bool = False) -> DataFrame
     )
 
 
+def daily_returns(latest: DataFrame) -> DataFrame:
+    """Close-to-close return of each trading day against the symbol's
+    previous trading day with a close, from deduplicated quotes.
+
+    The window is partitioned by symbol over one row per trading day, so a
+    partition is bounded by the calendar, not by how often a symbol was
+    fetched.  Days without a close or date are left out.
+    """
+    from pyspark.sql import Window
+
+    days = latest.where(F.col("close").isNotNull() & F.col("data_referencia").isNotNull())
+    w = Window.partitionBy("symbol").orderBy("data_referencia")
+    prev = days.select(
+        "symbol", "data_referencia", "close",
+        F.lag("data_referencia").over(w).alias("previous_day"),
+        F.lag("close").over(w).alias("previous_close"),
+    )
+    ret = F.when(F.col("previous_close") != 0, F.col("close") / F.col("previous_close") - 1)
+    return prev.select("symbol", "data_referencia", "previous_day", "close", "previous_close",
+                       ret.alias("daily_return"))
+
+
+def symbol_coverage(silver_with_lineage: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per symbol: trading days held, first and last day, snapshots landed,
+    the latest snapshot day and how many silver rows repeat an earlier
+    snapshot's day."""
+    per_rows = silver_with_lineage.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_distinct("response_id").alias("snapshots"),
+        F.max("snapshot_date").alias("last_snapshot"),
+    )
+    per_days = latest.where(F.col("data_referencia").isNotNull()).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trading_days"),
+        F.min("data_referencia").alias("first_day"),
+        F.max("data_referencia").alias("last_day"),
+    )
+    return per_rows.join(per_days, "symbol", "left").select(
+        "symbol", F.coalesce("trading_days", F.lit(0)).alias("trading_days"), "first_day", "last_day",
+        "snapshots", "last_snapshot", "silver_rows",
+    )
+
+
 def week_key_table(silver: DataFrame) -> DataFrame:
     """Calendar year, ISO week and ISO week-year of every distinct trading day."""
     days = silver.select("data_referencia").where(F.col("data_referencia").isNotNull()).distinct()

@@ -225,3 +225,14 @@ def lake_volume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.sum(F.col("series_size") - F.col("null_bars")), F.lit(0)).cast("bigint").alias("silver_rows"),
         )
     )
+
+
+def daily_quote_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily close-to-close returns per symbol from deduplicated quotes."""
+    return Q.daily_returns(latest_snapshot_quotes(spark, data_dir))
+
+
+def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: trading days held, date range, snapshots and repeats."""
+    lineage = silver_with_lineage(spark, data_dir)
+    return Q.symbol_coverage(lineage, Q.latest_snapshot_quotes(lineage))

@@ -539,6 +539,35 @@ SELECT * FROM ({RECORD_SOURCE_VOLUMES_SQL})
 
 TRANSFORM_BRONZE_TO_GOLD_SQL = WEEKLY_QUOTE_SUMMARY_SQL
 
+DAILY_QUOTE_RETURNS_SQL = f"""
+WITH {_LATEST},
+days AS (SELECT * FROM latest WHERE close IS NOT NULL AND data_referencia IS NOT NULL),
+prev AS (
+  SELECT symbol, data_referencia, close,
+         lag(data_referencia) OVER w AS previous_day, lag(close) OVER w AS previous_close
+  FROM days WINDOW w AS (PARTITION BY symbol ORDER BY data_referencia)
+)
+SELECT symbol, data_referencia, previous_day, close, previous_close,
+       CASE WHEN previous_close <> 0 THEN close / previous_close - 1 END AS daily_return
+FROM prev
+"""
+
+SYMBOL_COVERAGE_SQL = f"""
+WITH {_LATEST},
+r AS (
+  SELECT symbol, count(*) AS silver_rows, count(DISTINCT response_id) AS snapshots,
+         max(snapshot_date) AS last_snapshot
+  FROM silver GROUP BY symbol
+),
+d AS (
+  SELECT symbol, count(*) AS trading_days, min(data_referencia) AS first_day, max(data_referencia) AS last_day
+  FROM latest WHERE data_referencia IS NOT NULL GROUP BY symbol
+)
+SELECT r.symbol, coalesce(d.trading_days, 0) AS trading_days, d.first_day, d.last_day,
+       r.snapshots, r.last_snapshot, r.silver_rows
+FROM r LEFT JOIN d ON r.symbol IS NOT DISTINCT FROM d.symbol
+"""
+
 # -- by query name -----------------------------------------------------------------
 
 BY_QUERY = {
@@ -586,4 +615,6 @@ BY_QUERY = {
     "record_source_volumes": RECORD_SOURCE_VOLUMES_SQL,
     "append_volume_metrics": APPEND_VOLUME_METRICS_SQL,
     "transform_bronze_to_gold": TRANSFORM_BRONZE_TO_GOLD_SQL,
+    "daily_quote_returns": DAILY_QUOTE_RETURNS_SQL,
+    "symbol_coverage": SYMBOL_COVERAGE_SQL,
 }
