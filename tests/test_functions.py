@@ -131,3 +131,12 @@ def test_repeated_keys_keep_the_last_value(spark):
     )
     got = sorted((e["key"], e["value"]) for e in df.select(last_wins_entries("m").alias("e")).first()["e"])
     assert got == [("a", "2"), ("b", "y"), ("c", None)]
+
+
+def test_cluster_settings_scale_with_input():
+    from tickerlake.session import cluster_settings
+
+    small = cluster_settings(1 << 30)
+    big = cluster_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) >= 8
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)

@@ -54,3 +54,30 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def cluster_settings(input_bytes: int, executor_cores: int = 4, target_partition_bytes: int = 256 << 20) -> dict:
+    """Suggested session settings for a run over ``input_bytes`` of raw input.
+
+    - Shuffle partitions are sized so one reduce partition holds about
+      ``target_partition_bytes`` (adaptive execution then coalesces small
+      ones and splits skewed ones).
+    - Scans pack files into 256 MB splits.
+    - Arrow batches for the HTML pass are capped at 256 pages, so a batch of
+      large pages stays a few hundred megabytes in a Python worker.
+    - Adaptive execution broadcasts a join side only when its measured
+      size is under 64 MB, and splits skewed join and rebalance partitions.
+    """
+    partitions = max(executor_cores * 2, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+        "spark.sql.session.timeZone": "UTC",
+    }
