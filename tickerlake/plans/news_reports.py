@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerlake.operators import news as N
 from tickerlake.session import use_utc
 from tickerlake.sources.tables import read_table
 
-# Reference day of the weekly monitor when the caller gives none.
-DEFAULT_MONITOR_DAY = dt.date(2025, 3, 30)
-
 
 def distinct_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported document once per export (landed-twice copies collapsed)."""
@@ -76,9 +70,3 @@ def scan_news_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole news collection with its declared schema."""
     use_utc(spark)
     return read_table(spark, data_dir, "news_documents")
-
-
-def news_source_volume(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_MONITOR_DAY) -> DataFrame:
-    """The news half of the weekly monitor: all documents of the collection."""
-    from tickerlake.operators.monitoring import news_source_volume as count_news
-    return count_news(scan_news_collection(spark, data_dir), day)

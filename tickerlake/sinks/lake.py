@@ -121,14 +121,14 @@ def replace_collection(docs: DataFrame, path: str, fmt: str = "parquet",
     spark = docs.sparkSession
     if docs.isEmpty():
         return {"removed": 0, "inserted": 0, "skipped": True}
-    from tickerlake.session import checkpoint_dir
+    from tickerlake.session import checkpoint_dir, path_exists
     from tickerlake.sources.bronze import scan_news_collection
 
     checkpoint_dir(spark)
     batch = docs.checkpoint(eager=True)
     removed = 0
     if exists is None:
-        exists = _path_exists(spark, path)
+        exists = path_exists(spark, path)
     if exists:
         removed = scan_news_collection(spark, path, fmt).count()
     obs = Observation("inserted")
@@ -139,10 +139,3 @@ def replace_collection(docs: DataFrame, path: str, fmt: str = "parquet",
 def append_volume_metrics(metrics: DataFrame, target: str, fmt: str = "parquet") -> None:
     """Append metric rows in one write; earlier rows are never rewritten."""
     metrics.write.format(fmt).mode("append").save(target)
-
-
-def _path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.payload import landing_symbol
 from tickerlake.operators import quotes as Q
 from tickerlake.schemas import GOLD_WEEKLY_QUOTES, QUOTE_RESPONSES
-from tickerlake.session import checkpoint_dir
+from tickerlake.session import checkpoint_dir, path_exists
 
 BUCKET = "symbol_bucket"
 # One marker row per touched bucket keeps a bucket's partition present when
@@ -45,12 +45,6 @@ def weekly_latest(responses: DataFrame) -> DataFrame:
     return Q.weekly_quote_summary(Q.latest_snapshot_quotes(silver))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
-
-
 def _replace_buckets(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -87,7 +81,7 @@ def merge_weekly_batch(batch: DataFrame, state: str, target: str, buckets: int)
 
     old_winners = (
         spark.read.parquet(winners_path).where(in_touched).select(*_WINNER_COLS)
-        if _exists(spark, winners_path) else None
+        if path_exists(spark, winners_path) else None
     )
     candidates = fresh.select(*_WINNER_COLS)
     if old_winners is not None:
@@ -103,7 +97,7 @@ def merge_weekly_batch(batch: DataFrame, state: str, target: str, buckets: int)
     new_bars = Q.silver_quotes(won, keep=(*key, "response_id", BUCKET))
     changed = won.select(*key).distinct()
     bars = new_bars
-    if _exists(spark, bars_path):
+    if path_exists(spark, bars_path):
         kept = (
             spark.read.parquet(bars_path).where(in_touched & ~F.col(MARKER))
             .drop(MARKER)
