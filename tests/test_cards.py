@@ -199,3 +199,12 @@ def test_crawl_sequence_reports_agree_with_brute_force(spark, folder):
     assert got_alerts == sorted(alerts)
     got_new = sorted(tuple(r) for r in card_reports.new_cards_per_crawl(spark, path).collect())
     assert got_new == sorted(new)
+
+
+def test_selectors_are_parameters(spark):
+    page = '<div class="news-card"><div class="cat"><div class="tag-x">Cripto</div></div><div class="ttl"><h2><a href="/z">Z</a></h2></div></div>'
+    sel = {"card_classes": ("news-card",), "category_block": "cat", "category_tag_part": "tag-", "title_block": "ttl"}
+    assert extract_one(page, sel) == [(0, "Z", "/z", "Cripto")]
+    assert extract_one(page) == []
+    pages = _pages(spark, [("https://news.example/l", page)])
+    assert [tuple(r) for r in C.extract_cards(pages, sel).collect()] == [(1, 0, "Z", "/z", "Cripto")]

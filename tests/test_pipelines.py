@@ -210,3 +210,24 @@ def test_anomalies(spark):
     got = [(r["volumetria_registros"], r["trailing_mean"], r["flag"])
            for r in M.source_volume_anomalies(m).orderBy("data_referencia").collect()]
     assert got == [(100, None, None), (100, 100.0, None), (0, 100.0, "zero"), (40, 200 / 3, None)]
+
+
+def test_both_bronze_layouts_are_scanned(spark, responses, tmp_root):
+    """Files in the collector's own layout sit beside the lake's layout."""
+    import os
+
+    lake_jobs.land_quote_responses(responses.where(F.col("response_id") == 2), tmp_root)
+    folder = os.path.join(tmp_root, "stock_data", "symbol=BBB4.SA")
+    os.makedirs(folder)
+    collector_body = '{"Meta Data": {"2. Symbol": "BBB4.SA"}, "Time Series (Daily)": {"2024-12-30": null}}\n'
+    with open(os.path.join(folder, "BBB4.SA_2024-12-30.json"), "w") as f:
+        f.write(collector_body)
+    with open(os.path.join(folder, "BBB4.SA_2024-12-31.json"), "w") as f:
+        f.write('{"Meta Data": {"2. Symbol": ')  # deliberately truncated for the test
+    scanned = {(r["symbol"], r["snapshot_date"]): r["body"] for r in B.scan_quote_responses(spark, tmp_root).collect()}
+    assert scanned[("BBB4.SA", dt.date(2024, 12, 30))] == collector_body
+    assert scanned[("AAA3.SA", dt.date(2024, 12, 30))].startswith("{")
+    read = {(r["symbol"], r["snapshot_date"]): tuple(r)[2:] for r in B.read_bronze_quotes(spark, tmp_root).collect()}
+    assert read[("BBB4.SA", dt.date(2024, 12, 30))] == ("BBB4.SA", 1, 1, False)
+    assert read[("BBB4.SA", dt.date(2024, 12, 31))][-1] is True
+    assert read[("AAA3.SA", dt.date(2024, 12, 30))] == ("AAA3.SA", 2, 0, False)

@@ -8,6 +8,7 @@ neither a join nor a shuffle.  Everything after the parse is JVM-side.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -29,18 +30,19 @@ CARD_ARRAY = T.ArrayType(T.StructType([
 ]))
 
 
-def page_cards(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def page_cards(pages: DataFrame, keep: tuple[str, ...] = (), selectors: dict | None = None) -> DataFrame:
     """Per page: ``page_id``, the ``keep`` columns, ``fetch_failed`` and
     ``cards``, the array of its cards in document order.
 
     The parse is a per-partition Arrow pass: no shuffle, and the page
     columns ride along so later steps need no join back to the pages.
+    ``selectors`` overrides the default card, category and title classes.
     """
     src = pages.select("page_id", *keep, F.col("html").isNull().alias("fetch_failed"), "html")
     out = T.StructType(
         [f for f in src.schema.fields if f.name != "html"] + [T.StructField("cards", CARD_ARRAY)]
     )
-    return src.mapInArrow(html_cards.cards_batches, out)
+    return src.mapInArrow(partial(html_cards.cards_batches, selectors=selectors), out)
 
 
 def is_complete(card) -> F.Column:
@@ -51,9 +53,9 @@ def is_complete(card) -> F.Column:
     )
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
+def extract_cards(pages: DataFrame, selectors: dict | None = None) -> DataFrame:
     """One row per card: page_id, position, titulo, link, categoria."""
-    pc = page_cards(pages.where(F.col("html").isNotNull()))
+    pc = page_cards(pages.where(F.col("html").isNotNull()), selectors=selectors)
     return pc.select("page_id", F.explode("cards").alias("c")).select("page_id", "c.*")
 
 

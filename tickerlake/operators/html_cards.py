@@ -21,11 +21,15 @@ VOID_TAGS = frozenset({
 # Elements whose text is not page text.
 HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template"})
 
-# Default selectors of a listing page's news card.
-CARD_CLASSES = ("basis-1/4", "px-6", "md:px-0")
-CATEGORY_BLOCK_CLASS = "line-clamp-1"
-CATEGORY_TAG_CLASS_PART = "!text-wl-brand-text"
-TITLE_BLOCK_CLASS = "md:line-clamp-3"
+# Default selectors of a listing page's news card: the card's class tokens
+# in order, the category block's class token, the part of a class token
+# that marks the category tag, and the title block's class token.
+DEFAULT_SELECTORS = {
+    "card_classes": ("basis-1/4", "px-6", "md:px-0"),
+    "category_block": "line-clamp-1",
+    "category_tag_part": "!text-wl-brand-text",
+    "title_block": "md:line-clamp-3",
+}
 
 
 class Element:
@@ -108,31 +112,33 @@ def _has_class(node: Element, name: str) -> bool:
     return node.tag == "div" and name in node.classes()
 
 
-def extract_cards(html: str | None, card_classes=CARD_CLASSES) -> list[tuple]:
+def extract_cards(html: str | None, selectors: dict | None = None) -> list[tuple]:
     """Cards of one page as (position, titulo, link, categoria) tuples.
 
-    A card is a div whose class tokens are exactly ``card_classes`` in
-    order.  Category: the card's first div with token ``line-clamp-1``, then
-    its first div with a token containing ``!text-wl-brand-text``.  Title
-    and link: the first div with token ``md:line-clamp-3``, its first h2,
+    A card is a div whose class tokens are exactly the card classes in
+    order.  Category: the card's first div with the category-block token,
+    then its first div with a token containing the category-tag part.
+    Title and link: the first div with the title-block token, its first h2,
     then that h2's first anchor having an href.  Missing steps give None.
     """
     if html is None:
         return []
-    wanted = list(card_classes)
+    sel = {**DEFAULT_SELECTORS, **(selectors or {})}
+    wanted = list(sel["card_classes"])
+    category_block, tag_part, title_block = sel["category_block"], sel["category_tag_part"], sel["title_block"]
     root = parse_page(html)
     cards = []
     for node in root.descendants():
         if node.tag != "div" or node.classes() != wanted:
             continue
         categoria = None
-        block = node.find(lambda n: _has_class(n, CATEGORY_BLOCK_CLASS))
+        block = node.find(lambda n: _has_class(n, category_block))
         if block is not None:
-            tag = block.find(lambda n: n.tag == "div" and any(CATEGORY_TAG_CLASS_PART in c for c in n.classes()))
+            tag = block.find(lambda n: n.tag == "div" and any(tag_part in c for c in n.classes()))
             if tag is not None:
                 categoria = tag.text()
         titulo = link = None
-        block = node.find(lambda n: _has_class(n, TITLE_BLOCK_CLASS))
+        block = node.find(lambda n: _has_class(n, title_block))
         if block is not None:
             h2 = block.find(lambda n: n.tag == "h2")
             if h2 is not None:
@@ -144,7 +150,7 @@ def extract_cards(html: str | None, card_classes=CARD_CLASSES) -> list[tuple]:
     return cards
 
 
-def cards_batches(batches):
+def cards_batches(batches, selectors: dict | None = None):
     """mapInArrow body: page batches -> the same columns without ``html``,
     plus ``cards``, the list of the page's cards."""
     import pyarrow as pa
@@ -155,7 +161,7 @@ def cards_batches(batches):
     for batch in batches:
         names = [n for n in batch.schema.names if n != "html"]
         cards = [
-            [{"position": p, "titulo": t, "link": l, "categoria": c} for p, t, l, c in extract_cards(html)]
+            [{"position": p, "titulo": t, "link": l, "categoria": c} for p, t, l, c in extract_cards(html, selectors)]
             for html in batch.column("html").to_pylist()
         ]
         yield pa.RecordBatch.from_arrays(

@@ -143,11 +143,17 @@ def unpivot_series(ok_bodies: DataFrame) -> DataFrame:
     )
 
 
+def drop_missing_days(entries: DataFrame) -> DataFrame:
+    """Drop date entries whose whole bar is JSON null; a bar with some NULL
+    fields stays."""
+    return entries.where(F.col("bar").isNotNull())
+
+
 def typed_bars(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the non-null bars of series entries as silver quote columns."""
     bar = F.col("bar")
     d = parse_day("data_str")
-    return entries.where(bar.isNotNull()).select(
+    return drop_missing_days(entries).select(
         *keep,
         F.col("meta_symbol").alias("symbol"),
         d.alias("data_referencia"),

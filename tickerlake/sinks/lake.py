@@ -136,6 +136,12 @@ def replace_collection(docs: DataFrame, path: str, fmt: str = "parquet",
     return {"removed": removed, "inserted": obs.get["n"], "skipped": False}
 
 
-def append_volume_metrics(metrics: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Append metric rows in one write; earlier rows are never rewritten."""
-    metrics.write.format(fmt).mode("append").save(target)
+def append_volume_metrics(metrics: DataFrame, target: str | None, fmt: str = "parquet", **options) -> None:
+    """Append metric rows in one write; earlier rows are never rewritten.
+
+    ``fmt`` and ``options`` pass through to the writer, so a database table
+    works too (``fmt="jdbc"``, ``url=..., dbtable="volume_metrics"`` and
+    ``target=None``).
+    """
+    writer = metrics.write.format(fmt).mode("append").options(**options)
+    writer.save(target) if target is not None else writer.save()

@@ -5,12 +5,13 @@ from tickerlake.sources.bronze import (
     read_bronze_news,
     read_bronze_quotes,
     scan_news_collection,
+    scan_pages,
     scan_quote_responses,
 )
 from tickerlake.sources.lake import read_gold, read_silver, read_silver_range
 
 __all__ = [
     "read_table", "read_bronze_news", "read_bronze_quotes",
-    "scan_news_collection", "scan_quote_responses", "read_gold",
+    "scan_news_collection", "scan_pages", "scan_quote_responses", "read_gold",
     "read_silver", "read_silver_range",
 ]
