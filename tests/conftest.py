@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Spark hands timestamps to Python as naive local times; pin the process
+# zone so collected values compare as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ("quote_responses", "news_pages", "news_documents", "news_exports", "volume_metrics")
 
 

@@ -11,7 +11,7 @@ from tickerlake.session import use_utc
 from tickerlake.sources.tables import read_table
 
 # Collection time and source name stamped on scraped documents by default.
-DEFAULT_COLLECTED_AT = dt.datetime(2025, 3, 31, 12, 0, 0)
+DEFAULT_COLLECTED_AT = dt.datetime(2025, 3, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_SOURCE = "site"
 
 

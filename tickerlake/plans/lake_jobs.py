@@ -27,7 +27,7 @@ from tickerlake.sources.tables import read_table
 
 DEFAULT_RUN_DAY = dt.date(2025, 3, 31)
 DEFAULT_MONITOR_DAY = dt.date(2025, 3, 30)
-DEFAULT_COLLECTED_AT = dt.datetime(2025, 3, 31, 12, 0, 0)
+DEFAULT_COLLECTED_AT = dt.datetime(2025, 3, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_SOURCE = "site"
 
 

@@ -100,7 +100,8 @@ def _ok_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw bar value with its cleaned price and volume."""
     bars = _ok_entries(spark, data_dir).where(F.col("bar").isNotNull())
-    raw = bars.select(F.explode(F.map_values("bar")).alias("raw")).where(F.col("raw").isNotNull())
+    fields = F.array(*[F.col("bar")[k] for _, k in Q.BAR_FIELDS])
+    raw = bars.select(F.explode(fields).alias("raw")).where(F.col("raw").isNotNull())
     return raw.distinct().select("raw", parse_price("raw").alias("price"), parse_volume("raw").alias("volume"))
 
 

@@ -176,6 +176,7 @@ raw AS (
   SELECT DISTINCT json_extract_string(f.value, '$') AS raw
   FROM entries, json_each(entries.bar) f
   WHERE entries.bar_type = 'OBJECT' AND f.type <> 'NULL'
+    AND f.key IN ('1. open', '2. high', '3. low', '4. close', '5. volume')
 )
 SELECT raw, {_PRICE.format(c='raw')} AS price, {_VOLUME.format(c='raw')} AS volume FROM raw
 """
