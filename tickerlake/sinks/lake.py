@@ -30,13 +30,16 @@ def write_bronze_quotes(landed: DataFrame, root: str) -> None:
     ``landed`` holds one row per (symbol, snapshot_date) with the ``body``
     text.  Rows are hash-partitioned on the landing key, so every key's
     folder is written by exactly one task as exactly one file; only the keys
-    present are replaced.
+    present are replaced.  The partition count is fixed (the session's
+    shuffle partitions) because every key is its own small file: merging
+    partitions would only serialise file creation into fewer tasks.
     """
+    n = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = landed.select(
         F.col("body").alias("value"),
         "symbol",
         F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_date"),
-    ).repartition("symbol", "snapshot_date")
+    ).repartition(n, "symbol", "snapshot_date")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
