@@ -93,12 +93,16 @@ def first_sighting_by_link(silver: DataFrame) -> DataFrame:
 
 
 def news_export_repeats(silver: DataFrame) -> DataFrame:
-    """Per link: silver rows, distinct ids, distinct exports, time range."""
+    """Per link: silver rows, distinct ids, distinct exports, time range.
+
+    Rows are counted as distinct (export_id, position) pairs, so exports
+    landed twice count once without deduplicating documents first.
+    """
     return (
         silver.where(F.col("link_noticia").isNotNull())
         .groupBy("link_noticia")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct(F.struct("export_id", "position")).alias("n_rows"),
             F.count_distinct("noticias_id").alias("n_ids"),
             F.count_distinct("export_id").alias("n_exports"),
             F.min("data_coleta").alias("first_collected"),

@@ -16,8 +16,16 @@ def distinct_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver news rows tied to their export day, export id and position."""
-    return N.silver_news(distinct_exports(spark, data_dir), keep=("export_date", "export_id", "position"))
+    """Silver news rows tied to their export day, export id and position.
+
+    Exports landed twice are not collapsed here: every consumer either
+    picks one row per key (first sightings), counts distinct values, or
+    deduplicates its own narrow rows, so whole documents never need a
+    shuffle just to drop copies.
+    """
+    use_utc(spark)
+    exports = read_table(spark, data_dir, "news_exports")
+    return N.silver_news(exports, keep=("export_date", "export_id", "position"))
 
 
 def silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +35,9 @@ def silver_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold daily report: silver news rows per collection day and category."""
-    return N.daily_news_counts(silver_news(spark, data_dir))
+    keys = silver_with_lineage(spark, data_dir).select(
+        "export_id", "position", "data_particao", "categoria_noticia")
+    return N.daily_news_counts(keys.dropDuplicates(["export_id", "position"]))
 
 
 def first_sighting_news_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def daily_news_counts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_links_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct article links per collection day."""
-    return N.approx_distinct_links_per_day(silver_news(spark, data_dir))
+    return N.approx_distinct_links_per_day(silver_with_lineage(spark, data_dir))
 
 
 def news_export_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +73,9 @@ def parse_instants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported documents that cannot be typed, with the first failing reason."""
-    return N.quarantine_bad_exports(distinct_exports(spark, data_dir))
+    use_utc(spark)
+    bad = N.quarantine_bad_exports(read_table(spark, data_dir, "news_exports"))
+    return bad.dropDuplicates(["export_id", "position"])
 
 
 def scan_news_collection(spark: SparkSession, data_dir: str) -> DataFrame:

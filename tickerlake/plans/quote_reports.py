@@ -18,8 +18,14 @@ def classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.classify_quote_responses(read_table(spark, data_dir, "quote_responses"))
 
 
-def _distinct_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.distinct_responses(classified_responses(spark, data_dir))
+def _once(df: DataFrame, *key: str) -> DataFrame:
+    """Collapse the outputs of exact repeated responses.
+
+    Repeats are whole-row copies, so their outputs are identical too;
+    deduplicating the (narrow) output instead of the input keeps response
+    bodies out of the shuffle.
+    """
+    return df.dropDuplicates(list(key or ("response_id",)))
 
 
 def landed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,27 +40,27 @@ def silver_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every distinct response: what landing and monitoring act on."""
-    return _distinct_classified(spark, data_dir).select("response_id", "status")
+    return _once(classified_responses(spark, data_dir).select("response_id", "status"))
 
 
 def response_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response: landed or not, what the monitor counts, whether it fails."""
-    return Q.response_policy(_distinct_classified(spark, data_dir))
+    return _once(Q.response_policy(classified_responses(spark, data_dir)))
 
 
 def parse_quote_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded metadata, series size, null bars and notices of readable bodies."""
-    df = _distinct_classified(spark, data_dir).where(F.col("status") != "invalid")
-    return Q.decode_quote_payload(df).select(
+    df = classified_responses(spark, data_dir).where(F.col("status") != "invalid")
+    return _once(Q.decode_quote_payload(df).select(
         "response_id", "meta_symbol", "last_refreshed", "series_size", "null_bars",
         "error_message", "information",
-    )
+    ))
 
 
 def unpivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per date entry of every ok body, with the raw bar strings."""
-    ok = _distinct_classified(spark, data_dir).where(F.col("status") == "ok")
-    return Q.unpivot_series(ok)
+    ok = classified_responses(spark, data_dir).where(F.col("status") == "ok")
+    return _once(Q.unpivot_series(ok), "response_id", "data_str")
 
 
 def silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,8 @@ def week_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ok_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    ok = _distinct_classified(spark, data_dir).where(F.col("status") == "ok")
+    """Series entries of ok bodies; repeats are harmless to distinct values."""
+    ok = classified_responses(spark, data_dir).where(F.col("status") == "ok")
     return Q.series_entries(ok)
 
 
@@ -114,7 +121,7 @@ def parse_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_mismatch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ok responses whose symbol is not normal or differs from the body's."""
-    ok = _distinct_classified(spark, data_dir).where(F.col("status") == "ok")
+    ok = classified_responses(spark, data_dir).where(F.col("status") == "ok")
     d = Q.decode_quote_payload(ok)
     normal = landing_symbol("symbol")
     meta = F.col("meta_symbol")
@@ -122,26 +129,26 @@ def symbol_mismatch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(meta.isNull() | (normal != meta), F.lit("meta_differs"))
         .when(F.col("symbol") != normal, F.lit("request_not_normalised"))
     )
-    return d.select("response_id", "symbol", "meta_symbol", kind.alias("kind")).where(
+    return _once(d.select("response_id", "symbol", "meta_symbol", kind.alias("kind")).where(
         F.col("kind").isNotNull()
-    )
+    ))
 
 
 def quarantine_bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that cannot be landed (invalid, error, empty) with the reason."""
-    bad = _distinct_classified(spark, data_dir).where(F.col("status").isin("invalid", "error", "empty"))
+    bad = classified_responses(spark, data_dir).where(F.col("status").isin("invalid", "error", "empty"))
     d = Q.decode_quote_payload(bad)
     status = F.col("status")
     detail = (
         F.when(status == "error", F.col("error_message"))
         .when(status == "invalid", invalid_detail("body"))
     )
-    return d.select("response_id", "symbol", "snapshot_date", "status", detail.alias("detail"))
+    return _once(d.select("response_id", "symbol", "snapshot_date", "status", detail.alias("detail")))
 
 
 def failed_landing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days requested but never answered with a landable body."""
-    df = _distinct_classified(spark, data_dir).select(
+    df = classified_responses(spark, data_dir).select(
         landing_symbol("symbol").alias("symbol"), "snapshot_date", "response_id",
         "status", "fetched_at",
     )
@@ -149,7 +156,7 @@ def failed_landing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         df.groupBy("symbol", "snapshot_date")
         .agg(
-            F.count(F.lit(1)).alias("attempts"),
+            F.count_distinct("response_id").alias("attempts"),
             F.count_if(F.col("status").isin("ok", "no_series")).alias("good"),
             last.alias("last"),
         )
