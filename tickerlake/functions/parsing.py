@@ -82,7 +82,7 @@ def absolute_link(link, origin) -> Column:
     """Keep a link starting with 'http'; otherwise prefix the site origin.
 
     Nothing is resolved: '//cdn/x' and 'x' both get the origin prepended and
-    the test is case-sensitive, as the news scraper does it.
+    the test is case-sensitive, so 'httpfoo' stays and 'HTTP://a' does not.
     """
     link = _col(link)
     origin = _col(origin)

@@ -46,7 +46,10 @@ def page_cards(pages: DataFrame, keep: tuple[str, ...] = (), selectors: dict | N
 
 
 def is_complete(card) -> F.Column:
-    """A card the scraper keeps: non-empty title, a link tag, a category tag."""
+    """A card worth keeping: non-empty title, a link tag, a category tag.
+
+    An empty href or an empty category text passes: the tags exist.
+    """
     return (
         card["titulo"].isNotNull() & (card["titulo"] != F.lit(""))
         & card["link"].isNotNull() & card["categoria"].isNotNull()

@@ -26,16 +26,16 @@ def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_cards_parser_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card extraction with the tree-building rules of the standard library
-    parser as the news scraper used it: void elements close at once, an end
-    tag pops back to its most recent open match, stray end tags are
-    ignored, and unclosed elements end with the document.  These are the
-    rules ``extract_cards`` already applies, so both give the same rows."""
+    """Card extraction with the tree-building rules of the standard-library
+    HTML parser on broken markup: void elements close at once, an end tag
+    pops back to its most recent open match, stray end tags are ignored,
+    and unclosed elements end with the document.  These are the rules
+    ``extract_cards`` already applies, so both give the same rows."""
     return extract_cards(spark, data_dir)
 
 
 def complete_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards the scraper keeps: title, link tag and category tag present."""
+    """Cards worth keeping: non-empty title, a link tag and a category tag."""
     return C.complete_cards(extract_cards(spark, data_dir))
 
 
