@@ -231,3 +231,17 @@ def test_both_bronze_layouts_are_scanned(spark, responses, tmp_root):
     assert read[("BBB4.SA", dt.date(2024, 12, 30))] == ("BBB4.SA", 1, 1, False)
     assert read[("BBB4.SA", dt.date(2024, 12, 31))][-1] is True
     assert read[("AAA3.SA", dt.date(2024, 12, 30))] == ("AAA3.SA", 2, 0, False)
+
+
+def test_null_day_rows_survive_the_partitioned_write(spark, tmp_root):
+    rows = [(1, "AAA3.SA", dt.date(2025, 1, 2), ts("2025-01-02"), 200,
+             body({"2025-02-30": bar(1, 1), "2025-01-02": bar(2, 2), "02/01/2025": bar(3, 3)}))]
+    silver = Q.silver_quotes(Q.select_landing_winners(Q.classify_quote_responses(
+        spark.createDataFrame(rows, QUOTE_RESPONSES))))
+    path = f"{tmp_root}/silver"
+    sinks.write_silver(silver, path)
+    back = sorted(((r["data_referencia"], r["data_particao"], r["close"])
+                   for r in L.read_silver(spark, path).collect()), key=str)
+    want = [(None, None, 1.0), (None, None, 3.0), (dt.date(2025, 1, 2), "2025-01-02", 2.0)]
+    assert back == sorted(want, key=str)
+    assert L.read_silver_range(spark, path, dt.date(2025, 1, 1), dt.date(2025, 1, 31)).count() == 1
