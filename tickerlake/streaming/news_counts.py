@@ -25,9 +25,17 @@ def daily_counts_stream(exports: DataFrame, dedup_delay: str = "1 day") -> DataF
 
 
 def start_daily_counts(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                       files_per_batch: int | None = 1, available_now: bool = True):
+                       files_per_batch: int | None = 1, available_now: bool = True,
+                       state_partitions: int | None = None):
     """Stream export files (Parquet rows of ``news_exports``) into the daily
-    counts table at ``target``, rewritten after each micro-batch."""
+    counts table at ``target``, rewritten after each micro-batch.
+
+    ``state_partitions`` sets how many partitions hold the streaming state.
+    A query fixes this number at its first start (it is kept in the
+    checkpoint); the counts state is one row per day and category and the
+    deduplication state lasts one watermark delay, so a few partitions
+    usually suffice.  By default the session's shuffle partitions are used.
+    """
     reader = spark.readStream.schema(NEWS_EXPORTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -41,7 +49,14 @@ def start_daily_counts(spark: SparkSession, source_dir: str, target: str, checkp
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_daily_counts(spark: SparkSession, target: str) -> DataFrame:
