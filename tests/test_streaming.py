@@ -87,3 +87,30 @@ def test_weekly_latest_stream_retracts_replaced_bodies(spark, tmp_root):
             spark, f"{tmp_root}/in/*", f"{tmp_root}/state", f"{tmp_root}/out", f"{tmp_root}/ck", buckets=2))
         got = weekly_latest.read_weekly_latest(spark, f"{tmp_root}/out").collect()
         assert len(got) == (1 if i == 0 else 0)
+
+
+def test_weekly_latest_stream_groups_by_the_body_symbol(spark, tmp_root):
+    """Two requested symbols whose bodies report the same symbol form one
+    weekly group, as in the batch report."""
+    import datetime as dt
+    import json
+
+    from tickerlake.schemas import QUOTE_RESPONSES
+
+    def body(day, close):
+        return json.dumps({"Meta Data": {"2. Symbol": "AAA3.SA"}, "Time Series (Daily)": {
+            day: {"1. open": "1", "2. high": "9", "3. low": "0.5", "4. close": str(close), "5. volume": "10"}}})
+
+    rows = [
+        (1, "AAA3", dt.date(2025, 1, 6), dt.datetime(2025, 1, 6, 18), 200, body("2025-01-06", 2.0)),
+        (2, "AAA3.SA", dt.date(2025, 1, 7), dt.datetime(2025, 1, 7, 18), 200, body("2025-01-07", 4.0)),
+        (3, "aaa3 ", dt.date(2025, 1, 8), dt.datetime(2025, 1, 8, 18), 200, body("2025-01-06", 3.0)),
+    ]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], QUOTE_RESPONSES).coalesce(1).write.parquet(f"{tmp_root}/in/w={i}")
+        _drain(weekly_latest.start_weekly_latest(
+            spark, f"{tmp_root}/in/*", f"{tmp_root}/state", f"{tmp_root}/out", f"{tmp_root}/ck", buckets=8))
+    expected = weekly_latest.weekly_latest(spark.createDataFrame(rows, QUOTE_RESPONSES))
+    got = weekly_latest.read_weekly_latest(spark, f"{tmp_root}/out")
+    assert spark_rows(got) == spark_rows(expected)
+    assert got.count() == 1
