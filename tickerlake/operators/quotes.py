@@ -110,12 +110,10 @@ def decode_quote_payload(df: DataFrame) -> DataFrame:
     )
 
 
-def series_entries(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per distinct date key of each body's series (last value wins).
-
-    Adds ``meta_symbol``, ``data_str`` and ``bar`` (a map of field -> text,
-    NULL when the bar is JSON null).  Bodies without a series give no rows.
-    """
+def payload_entries(df: DataFrame, payload: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct date key of each decoded payload (last value
+    wins): ``meta_symbol``, ``data_str`` and ``bar`` (a map of field ->
+    text, NULL when the bar is JSON null).  No series gives no rows."""
     def rows(p: Column) -> Column:
         meta_symbol = p.getField(META)["2. Symbol"]
         return F.transform(
@@ -127,10 +125,15 @@ def series_entries(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             ),
         )
 
-    exploded = df.select(*keep, F.explode(let(decode_payload("body"), rows)).alias("entry"))
+    exploded = df.select(*keep, F.explode(let(payload, rows)).alias("entry"))
     return exploded.select(*keep, "entry.*")
 
 
+def series_entries(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Date entries of the bodies in column ``body``, decoded once per row."""
+    return payload_entries(df, decode_payload("body"), keep)
+
+
 def unpivot_series(ok_bodies: DataFrame) -> DataFrame:
     """Raw bar strings per date entry of every ok body, nothing dropped."""
     e = series_entries(ok_bodies, keep=("response_id",))
@@ -175,6 +178,13 @@ def silver_quotes(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed_bars(series_entries(landed, keep=keep), keep=keep).select(*keep, *SILVER_COLUMNS)
 
 
+def silver_from_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver quote rows from bodies already parsed by the JSON reader
+    (columns ``Meta Data`` and ``Time Series (Daily)``)."""
+    payload = F.struct(F.col(f"`{META}`").alias(META), F.col(f"`{SERIES}`").alias(SERIES))
+    return typed_bars(payload_entries(payloads, payload, keep), keep=keep).select(*keep, *SILVER_COLUMNS)
+
+
 def latest_snapshot_quotes(silver: DataFrame) -> DataFrame:
     """Keep, per (symbol, trading day), the bar of the latest snapshot.
 
