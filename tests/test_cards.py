@@ -208,3 +208,17 @@ def test_selectors_are_parameters(spark):
     assert extract_one(page) == []
     pages = _pages(spark, [("https://news.example/l", page)])
     assert [tuple(r) for r in C.extract_cards(pages, sel).collect()] == [(1, 0, "Z", "/z", "Cripto")]
+
+
+@pytest.mark.parametrize("junk", [
+    "<!DOCTYPE html><?xml version='1.0'?><![CDATA[ <div> ]]>",
+    "<!-- unterminated comment <div class=\"basis-1/4 px-6 md:px-0\">",
+    "<div class=\"basis-1/4 px-6 md:px-0\"",
+    "</div></div></body></html>",
+    "<a href='x' href='y'>",
+    "\x00�<<<>>>&&&;&#xZZ;&#99999999;",
+])
+def test_odd_markup_never_fails(junk):
+    # made-up broken markup around one good card
+    got = extract_one(junk + card() + junk)
+    assert got and got[0][1:] == ("Bolsa sobe", "/a", "Mercados")

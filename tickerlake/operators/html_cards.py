@@ -102,9 +102,14 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_page(html: str) -> Element:
+    """The page's element tree.  Markup the tokenizer cannot follow ends the
+    tree where it stopped, like a truncated page, instead of failing."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    try:
+        builder.feed(html)
+        builder.close()
+    except Exception:
+        pass
     return builder.root
 
 
