@@ -19,7 +19,7 @@ JOBS = {
         "weekly_quote_summary_corrected", "latest_snapshot_quotes", "week_keys", "parse_numbers",
         "parse_days", "snapshot_overlap", "restated_quote_bars", "lake_volume_counts",
         "failed_landing_days", "quarantine_bad_responses", "symbol_mismatch_responses",
-        "invalid_quote_bars", "daily_quote_returns", "symbol_coverage")},
+        "invalid_quote_bars", "daily_quote_returns", "symbol_coverage", "weekly_exchange_activity")},
     **{n: getattr(news_reports, n) for n in (
         "scan_news_collection", "silver_news", "daily_news_counts", "first_sighting_news_by_id",
         "first_sighting_news_by_link", "daily_news_counts_dedup", "news_export_repeats",

@@ -262,6 +262,29 @@ def symbol_coverage(silver_with_lineage: DataFrame, latest: DataFrame) -> DataFr
     )
 
 
+def exchange_suffix(symbol) -> Column:
+    """The market suffix of a symbol ('SA' for 'ZVRT3.SA'); NULL without one."""
+    sym = F.col(symbol) if isinstance(symbol, str) else symbol
+    return F.nullif(F.regexp_extract(sym, r"\.([A-Za-z0-9]+)$", 1), F.lit(""))
+
+
+def weekly_exchange_activity(latest: DataFrame) -> DataFrame:
+    """Per exchange suffix and week (calendar year, ISO week): symbols
+    traded, trading-day rows and total volume of deduplicated quotes.
+
+    A partial aggregate per (exchange, week) feeds the shuffle; the
+    distinct symbol count is Spark's two-level distinct aggregation.
+    """
+    ano, semana = week_keys("data_referencia")
+    rows = latest.where(F.col("data_referencia").isNotNull()).select(
+        exchange_suffix("symbol").alias("exchange"), ano, semana, "symbol", "volume")
+    return rows.groupBy("exchange", "ano", "semana").agg(
+        F.count_distinct("symbol").alias("symbols"),
+        F.count(F.lit(1)).alias("trading_rows"),
+        F.sum("volume").cast("bigint").alias("volume_total"),
+    )
+
+
 def week_key_table(silver: DataFrame) -> DataFrame:
     """Calendar year, ISO week and ISO week-year of every distinct trading day."""
     days = silver.select("data_referencia").where(F.col("data_referencia").isNotNull()).distinct()

@@ -244,3 +244,8 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: trading days held, date range, snapshots and repeats."""
     lineage = silver_with_lineage(spark, data_dir)
     return Q.symbol_coverage(lineage, Q.latest_snapshot_quotes(lineage))
+
+
+def weekly_exchange_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange suffix and week: symbols traded, rows and total volume."""
+    return Q.weekly_exchange_activity(latest_snapshot_quotes(spark, data_dir))

@@ -569,6 +569,16 @@ SELECT r.symbol, coalesce(d.trading_days, 0) AS trading_days, d.first_day, d.las
 FROM r LEFT JOIN d ON r.symbol IS NOT DISTINCT FROM d.symbol
 """
 
+WEEKLY_EXCHANGE_ACTIVITY_SQL = f"""
+WITH {_LATEST}
+SELECT nullif(regexp_extract(symbol, '\\.([A-Za-z0-9]+)$', 1), '') AS exchange,
+       CAST(year(data_referencia) AS INTEGER) AS ano, CAST(weekofyear(data_referencia) AS INTEGER) AS semana,
+       count(DISTINCT symbol) AS symbols, count(*) AS trading_rows,
+       CAST(sum(volume) AS BIGINT) AS volume_total
+FROM latest WHERE data_referencia IS NOT NULL
+GROUP BY ALL
+"""
+
 # -- by query name -----------------------------------------------------------------
 
 BY_QUERY = {
@@ -618,4 +628,5 @@ BY_QUERY = {
     "transform_bronze_to_gold": TRANSFORM_BRONZE_TO_GOLD_SQL,
     "daily_quote_returns": DAILY_QUOTE_RETURNS_SQL,
     "symbol_coverage": SYMBOL_COVERAGE_SQL,
+    "weekly_exchange_activity": WEEKLY_EXCHANGE_ACTIVITY_SQL,
 }
