@@ -9,6 +9,7 @@ from tickerlake.llm import bpe
 from tickerlake.llm.language_id import fit_languages, language_column
 from tickerlake.llm.near_duplicates import near_duplicates
 from tickerlake.llm.personal_data import KINDS, scan
+from tickerlake.llm.repeated_text import remove_repeats
 from tickerlake.llm.toxicity import fit_toxicity, toxicity_column
 
 
@@ -69,3 +70,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return scan(documents(spark, folder)).select(
         F.col("id").alias("doc_id"), *map(of, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes seen earlier."""
+    return remove_repeats(documents(spark, folder), length=100).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
