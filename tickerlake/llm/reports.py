@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import bpe
+from tickerlake.llm.decontamination import find_leaks
+from tickerlake.llm.fingerprints import edited_fingerprints, likeness, search
+from tickerlake.llm.hamming import hex_digits
 from tickerlake.llm.language_id import fit_languages, language_column
 from tickerlake.llm.near_duplicates import near_duplicates
 from tickerlake.llm.personal_data import KINDS, scan
 from tickerlake.llm.repeated_text import remove_repeats
 from tickerlake.llm.toxicity import fit_toxicity, toxicity_column
+from tickerlake.session import checkpoint_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +85,29 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str, radius: int = 3) -> DataFrame:
+    """Fingerprint of each document beside those of an edited copy and of the
+    next document; every hundredth document is also searched for among all, and
+    ``n_near`` counts the other documents within ``radius`` bits of it."""
+    checkpoint_dir(spark)
+    prints = edited_fingerprints(documents(spark, folder)).checkpoint()
+    held = prints.groupBy("fp").agg(F.count("*").alias("n"))
+    asked = prints.where(F.col("id") % 100 == 0).select("fp").distinct()
+    near = search(asked, held.select("fp"), radius).join(held, "fp").groupBy(F.col("query").alias("fp")).agg((F.sum("n") - 1).alias("n_near"))
+    return prints.join(near, "fp", "left").select(
+        F.col("id").alias("doc_id"),
+        "n_chars",
+        "edited_sha256",
+        hex_digits(F.col("fp")).alias("fingerprint"),
+        hex_digits(F.col("edited_fp")).alias("edited_fingerprint"),
+        likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
+        likeness(F.col("fp"), F.col("next_fp")).alias("near_next"),
+        F.when(F.col("id") % 100 == 0, F.col("n_near")).alias("n_near"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, also with other numbers or names."""
+    return find_leaks(documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
