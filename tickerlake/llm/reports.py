@@ -10,6 +10,7 @@ from tickerlake.llm.decontamination import find_leaks
 from tickerlake.llm.fingerprints import edited_fingerprints, likeness, search
 from tickerlake.llm.hamming import hex_digits
 from tickerlake.llm.language_id import fit_languages, language_column
+from tickerlake.llm.licenses import find_licenses
 from tickerlake.llm.near_duplicates import near_duplicates
 from tickerlake.llm.personal_data import KINDS, scan
 from tickerlake.llm.repeated_text import remove_repeats
@@ -111,3 +112,8 @@ def document_fingerprints(spark: SparkSession, folder: str, radius: int = 3) ->
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, also with other numbers or names."""
     return find_leaks(documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in documents, with their family."""
+    return find_licenses(documents(spark, folder))
