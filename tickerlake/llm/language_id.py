@@ -46,7 +46,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 7:
         splits = range(1, 1 << max(languages - 1, 0))
-        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)]).reshape(languages, len(splits))
     rng = np.random.default_rng(7)
     return rng.choice([-1, 1], size=(languages, int(10 * np.ceil(np.log2(languages)))))
 
