@@ -65,7 +65,10 @@ def find_licenses(
     """
     spark = docs.sparkSession
     every = paragraphs_of(docs, id_col, text_col)
-    plain = every.where(~F.col("text").rlike(LEGAL)).select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(2 * examples)
+    plain = every.where(~F.col("text").rlike(LEGAL)).select("text", F.xxhash64("text").alias("h"))
+    # Most paragraphs drop out before the sort, as their hash is too high.
+    share = min(1.0, 4 * examples / max(plain.count(), 1))
+    plain = plain.where(F.col("h") <= int((2 * share - 1) * (2**63 - 1))).orderBy("h").limit(2 * examples)
     ordinary = with_terms(spark.createDataFrame([(r.text, k % 2) for k, r in enumerate(plain.collect())], "text string, half int"))
     families = sorted(NOTICES)
     notices = with_terms(spark.createDataFrame([(n, f, float(k)) for k, f in enumerate(families) for n in NOTICES[f]], "text string, family string, label double"))
