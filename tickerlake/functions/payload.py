@@ -41,6 +41,23 @@ def status_from_keys(keys: Column) -> Column:
     )
 
 
+def is_json(text) -> Column:
+    """Whether the text is exactly one valid JSON value (NULL: no).
+
+    Set in front of a further element, anything but one value gives an array
+    of another size: text behind the value, two values, or nothing at all.
+    Repeated keys are valid.
+    """
+    framed = F.concat(F.lit("["), _col(text), F.lit(",0]"))
+    values = F.from_json(framed, "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values) == 2, F.lit(False))
+
+
+def object_keys(text) -> Column:
+    """Top-level keys of a valid JSON object, else NULL."""
+    return F.when(is_json(text), F.json_object_keys(_col(text)))
+
+
 def classify_body(body) -> Column:
     """Label a body invalid, error, empty, no_series or ok.
 
@@ -49,7 +66,7 @@ def classify_body(body) -> Column:
     no keys -> empty; no series key -> no_series; else ok.  The body is
     scanned once for its top-level keys, without building the series.
     """
-    return let(F.json_object_keys(_col(body)), status_from_keys)
+    return let(object_keys(body), status_from_keys)
 
 
 def invalid_detail(body) -> Column:
@@ -57,7 +74,7 @@ def invalid_detail(body) -> Column:
     body = _col(body)
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(F.try_parse_json(body).isNull(), F.lit("not_json"))
+        .when(~is_json(body), F.lit("not_json"))
         .otherwise(F.lit("not_object"))
     )
 
@@ -67,6 +84,12 @@ def decode_payload(body) -> Column:
     return F.from_json(_col(body), QUOTE_PAYLOAD, {"mode": "PERMISSIVE"})
 
 
+def decode_bar(text: Column) -> Column:
+    """Fields of one bar; NULL for JSON null, no fields when it is no object."""
+    fields = F.from_json(text, "map<string,string>")
+    return F.when(text.isNotNull(), F.coalesce(fields, F.create_map().cast("map<string,string>")))
+
+
 def last_wins_entries(m) -> Column:
     """Entries of a map as array<struct<key, value>>, a repeated key kept once.
 

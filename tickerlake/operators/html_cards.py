@@ -79,6 +79,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
         parent = self.open[-1]
@@ -92,24 +93,41 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(Element(tag, {k: ("" if v is None else v) for k, v in attrs}, parent))
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        siblings = self.open[-1].children
+        # The tokenizer reports one text in pieces, for example at a bare "<".
+        if self.in_text and siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+        self.in_text = True
+
+    def _end_text(self, _markup):
+        self.in_text = False
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = _end_text
+
+    def parse_marked_section(self, i, report=1):
+        """A section the tokenizer rejects is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            self.in_text = False
+            return end + 1 if end >= 0 else -1
 
 
 def parse_page(html: str) -> Element:
-    """The page's element tree.  Markup the tokenizer cannot follow ends the
-    tree where it stopped, like a truncated page, instead of failing."""
+    """The page's element tree."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 

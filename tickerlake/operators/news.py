@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import day_key, parse_instant
+from tickerlake.functions.payload import is_json, object_keys
 from tickerlake.schemas import BRONZE_NEWS_DOC
 
 SILVER_NEWS_COLUMNS = ("noticias_id", "titulo_noticia", "link_noticia", "categoria_noticia",
@@ -15,7 +16,7 @@ SILVER_NEWS_COLUMNS = ("noticias_id", "titulo_noticia", "link_noticia", "categor
 def decode_export_doc(doc) -> F.Column:
     """Decode an exported document with the declared Extended JSON schema."""
     doc = F.col(doc) if isinstance(doc, str) else doc
-    return F.from_json(doc, BRONZE_NEWS_DOC, {"mode": "PERMISSIVE"})
+    return F.when(is_json(doc), F.from_json(doc, BRONZE_NEWS_DOC, {"mode": "PERMISSIVE"}))
 
 
 def distinct_export_rows(exports: DataFrame) -> DataFrame:
@@ -126,13 +127,16 @@ def approx_distinct_links_per_day(silver: DataFrame, rsd: float = 0.01) -> DataF
 def parse_instants(exports: DataFrame) -> DataFrame:
     """Every distinct collection-time text with its UTC instant and day key.
 
-    Only docs that are JSON and hold the time as a JSON string count.
+    Only docs that are JSON and hold the time as a JSON string count.  A doc
+    that repeats a key is no variant, so its time comes from the declared schema.
     """
     v = F.try_parse_json("doc")
     node = F.try_variant_get(v, "$.data_coleta['$date']", "variant")
     text = F.try_variant_get(v, "$.data_coleta['$date']", "string")
     is_text = F.schema_of_variant(node) == F.lit("STRING")
-    raw = exports.select(F.when(is_text, text).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    declared = decode_export_doc("doc").getField("data_coleta").getField("$date")
+    declared = F.when(~declared.startswith("{"), declared)
+    raw = exports.select(F.when(v.isNull(), declared).when(is_text, text).alias("raw")).where(F.col("raw").isNotNull()).distinct()
     ts = parse_instant("raw")
     return raw.select("raw", ts.alias("ts"), day_key(ts).alias("day_key"))
 
@@ -145,7 +149,7 @@ def quarantine_bad_exports(exports: DataFrame) -> DataFrame:
     """
     doc = F.col("doc")
     v = F.try_parse_json(doc)
-    is_object = F.json_object_keys(doc).isNotNull()
+    is_object = object_keys(doc).isNotNull()
     oid_node = F.try_variant_get(v, "$._id['$oid']", "variant")
     oid_ok = F.when(v.isNotNull(), F.schema_of_variant(oid_node) == F.lit("STRING")).otherwise(
         decode_export_doc(doc).getField("_id").getField("$oid").isNotNull()

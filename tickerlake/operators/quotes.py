@@ -16,6 +16,7 @@ from tickerlake.functions.payload import (
     META,
     SERIES,
     classify_body,
+    decode_bar,
     decode_payload,
     distinct_key_count,
     landing_symbol,
@@ -121,7 +122,7 @@ def payload_entries(df: DataFrame, payload: Column, keep: tuple[str, ...] = ())
             lambda e: F.struct(
                 meta_symbol.alias("meta_symbol"),
                 e["key"].alias("data_str"),
-                e["value"].alias("bar"),
+                decode_bar(e["value"]).alias("bar"),
             ),
         )
 
@@ -207,7 +208,8 @@ def weekly_quote_summary(silver: DataFrame, iso_year: bool = False) -> DataFrame
 
     ``ano`` is the calendar year and ``semana`` the ISO week unless
     ``iso_year`` asks for the ISO week-year.  NULL inputs are skipped; NULL
-    days form their own group.
+    days form their own group.  A volume too large for its type is NULL and
+    leaves the other weeks as they are.
     """
     ano, semana = week_keys("data_referencia", iso_year=iso_year)
     return (
@@ -215,7 +217,7 @@ def weekly_quote_summary(silver: DataFrame, iso_year: bool = False) -> DataFrame
         .groupBy("symbol", "ano", "semana")
         .agg(
             F.avg("close").alias("preco_medio_fechamento_semanal"),
-            F.sum("volume").cast("bigint").alias("volume_total_semanal"),
+            F.try_sum("volume").cast("bigint").alias("volume_total_semanal"),
         )
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.operators import arrow_shift
+from tickerlake.session import checkpoint_dir
 
 cloudpickle.register_pickle_by_value(arrow_shift)
 
@@ -32,7 +33,9 @@ def previous_in_group(df: DataFrame, group: str, order: list[str], carry: list[s
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
     carried = list(dict.fromkeys([group, *carry]))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Range bounds come from a sample, which would run the input a second time.
+    checkpoint_dir(spark)
+    ranged = df.checkpoint().repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     extra = [T.StructField(f"prev_{c}", df.schema[c].dataType) for c in carried] + [
         T.StructField("_slice", T.IntegerType()),
         T.StructField("_first", T.BooleanType()),
@@ -40,6 +43,8 @@ def previous_in_group(df: DataFrame, group: str, order: list[str], carry: list[s
     ]
     out_schema = T.StructType(df.schema.fields + extra)
     shifted = ranged.mapInArrow(partial(arrow_shift.shift_batches, carry=carried), out_schema)
+    # Both branches below must see the same slices.
+    shifted = shifted.checkpoint()
 
     # Last row of each non-empty slice, and for each slice the last row of
     # the nearest earlier non-empty slice: at most one row per partition.

@@ -114,13 +114,14 @@ def run_daily_load(spark: SparkSession, responses: DataFrame, docs: DataFrame,
 
 
 def backfill_bronze(spark: SparkSession, data_dir: str, root: str, before: dt.date) -> None:
-    """Land the history before ``before`` from the raw tables: quote bodies
-    of earlier snapshot days and earlier news exports."""
+    """Land the history from the raw tables: quote bodies of snapshot days
+    before ``before``, and news exports up to and including that day.  The daily
+    load replaces that day's export, unless the collection is empty."""
     use_utc(spark)
     responses = read_table(spark, data_dir, "quote_responses").where(F.col("snapshot_date") < F.lit(before))
     land_quote_responses(responses, root)
     exports = N.distinct_export_rows(read_table(spark, data_dir, "news_exports")).where(
-        F.col("export_date") < F.lit(before)
+        F.col("export_date") <= F.lit(before)
     )
     sinks.write_bronze_exports(exports, root)
 

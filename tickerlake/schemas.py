@@ -7,7 +7,6 @@ over the data and turns date keys of a quote series into struct fields.
 from pyspark.sql import types as T
 
 STR = T.StringType()
-BAR = T.MapType(STR, STR)
 
 # Raw tables as landed by the collectors.
 QUOTE_RESPONSES = T.StructType([
@@ -51,10 +50,11 @@ VOLUME_METRICS = T.StructType([
 
 # A quote API body: metadata and a series keyed by trading day.  Reading
 # the series as a map keeps the plan size independent of how many distinct
-# days exist across files.
+# days exist across files.  Each bar stays text and is decoded on its own, so
+# one malformed bar does not cost the others.
 QUOTE_PAYLOAD = T.StructType([
     T.StructField("Meta Data", T.MapType(STR, STR)),
-    T.StructField("Time Series (Daily)", T.MapType(STR, BAR)),
+    T.StructField("Time Series (Daily)", T.MapType(STR, STR)),
     T.StructField("Error Message", STR),
     T.StructField("Information", STR),
     T.StructField("Note", STR),

@@ -80,7 +80,8 @@ def write_bronze_exports(exports: DataFrame, root: str) -> None:
             F.date_format("export_date", "yyyy-MM-dd").alias("export_date"),
             "export_id", "position",
         )
-        .repartition("export_date")
+        # Ranges, so that one export day is written by several tasks in order.
+        .repartitionByRange("export_date", "export_id", "position")
         .sortWithinPartitions("export_date", "export_id", "position")
         .select("value", "export_date")
     )

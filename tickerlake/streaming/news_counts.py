@@ -7,56 +7,53 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import news as N
 from tickerlake.schemas import GOLD_DAILY_NEWS, NEWS_EXPORTS
+from tickerlake.session import checkpoint_dir, path_exists
 
+ROWS = "export_date date, export_id long, position int, data_particao string, categoria_noticia string"
 
-def daily_counts_stream(exports: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Streaming daily news counts over arriving export rows.
 
-    A repeat of an (export_id, position) already seen counts once.  Copies
-    of an export share its export day, so deduplication state is kept only
-    until the watermark on the export day passes; the counts themselves
-    are one small row per (day, category).
+def merge_exports(exports: DataFrame, rows_path: str) -> None:
+    """Add arrived export rows to the stored ones, each (export, position) once.
+
+    Stored rows hold only what the counts need and are partitioned by export
+    day.  A batch reads and rewrites the days it brings, however old they are,
+    and running it again changes nothing.
     """
-    stamped = exports.withColumn("export_ts", F.col("export_date").cast("timestamp"))
-    unique = stamped.withWatermark("export_ts", dedup_delay).dropDuplicates(
-        ["export_id", "position", "export_ts"]
-    )
-    return N.daily_news_counts(N.silver_news(unique))
+    spark = exports.sparkSession
+    checkpoint_dir(spark)
+    keep = ("export_date", "export_id", "position")
+    new = N.silver_news(exports, keep=keep).select(*keep, "data_particao", "categoria_noticia")
+    if path_exists(spark, rows_path):
+        days = exports.select("export_date").distinct()
+        stored = spark.read.schema(ROWS).parquet(rows_path)
+        new = new.unionByName(stored.join(days, "export_date", "left_semi"))
+    # The checkpoint is read from here on, so the write can replace its source.
+    merged = new.dropDuplicates(["export_id", "position"]).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(rows_path)
 
 
 def start_daily_counts(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                       files_per_batch: int | None = 1, available_now: bool = True,
-                       state_partitions: int | None = None):
+                       files_per_batch: int | None = 1, available_now: bool = True):
     """Stream export files (Parquet rows of ``news_exports``) into the daily
     counts table at ``target``, rewritten after each micro-batch.
 
-    ``state_partitions`` sets how many partitions hold the streaming state.
-    A query fixes this number at its first start (it is kept in the
-    checkpoint); the counts state is one row per day and category and the
-    deduplication state lasts one watermark delay, so a few partitions
-    usually suffice.  By default the session's shuffle partitions are used.
+    The rows counted so far are kept in the folder ``{target}_rows``, so exports
+    may arrive in any order and any time later.
     """
     reader = spark.readStream.schema(NEWS_EXPORTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    counts = daily_counts_stream(reader.parquet(source_dir))
-
-    def write(df: DataFrame, _batch_id: int) -> None:
-        df.select(*GOLD_DAILY_NEWS.fieldNames()).write.mode("overwrite").parquet(target)
-
-    writer = (
-        counts.writeStream.outputMode("complete").foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    rows_path = f"{target.rstrip('/')}_rows"
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        merge_exports(batch, rows_path)
+        counts = N.daily_news_counts(batch.sparkSession.read.schema(ROWS).parquet(rows_path))
+        counts.select(*GOLD_DAILY_NEWS.fieldNames()).write.mode("overwrite").parquet(target)
+
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_daily_counts(spark: SparkSession, target: str) -> DataFrame:
