@@ -27,6 +27,9 @@ from tickerlake.session import checkpoint_dir
 ANCHOR = 32
 #: Rows of anchor surroundings handled at once; a larger group is never split.
 CHUNK = 15_000
+#: Unused high bytes of a key compress away.  Two anchors that share a key by
+#: chance only cost a comparison, and 48 bits keep that rare up to 10**12 anchors.
+KEY_BITS = np.uint64((1 << 48) - 1)
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -205,7 +208,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 keys, window, count = find_anchors(data, ends, length)
                 k = np.searchsorted(ends, window, side="right")
                 begin = np.append(0, ends[:-1])[k]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(doc[k]), pa.array(offset[k] + window - begin), pa.array(count.astype(np.int32))], ["key", "doc", "start", "windows"])
+                yield pa.RecordBatch.from_arrays([pa.array((keys & KEY_BITS).astype(np.int64)), pa.array(doc[k]), pa.array(offset[k] + window - begin), pa.array(count.astype(np.int32))], ["key", "doc", "start", "windows"])
 
     runs = texts.mapInArrow(anchors, "key long, doc long, start long, windows int")
     shared = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -229,7 +232,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     around = data[at : at + run["windows"] + length - 1]
                     here = (doc, run["start"])
                     if sent.get(around, here) < here:
-                        out.append((hash(here), *here, len(around), None))
+                        out.append((hash(here) & int(KEY_BITS), *here, len(around), None))
                     else:
                         sent[around] = here
                         out.append((run["key"], *here, len(around), around))
