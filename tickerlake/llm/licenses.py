@@ -56,7 +56,7 @@ def find_licenses(
     """``id_col``, ``paragraph``, ``family``, ``chance`` and ``overlap`` of each notice.
 
     ``examples`` bounds the corpus paragraphs used for fitting, and as many more
-    for calibration; they are those with the smallest hashes.  ``false_alarms``
+    for calibration; hashes of the text choose them.  ``false_alarms``
     is the share of ordinary paragraphs that may pass the calibrated chance, and
     ``least_overlap`` the part of a notice's words that a paragraph must hold.
     Every paragraph of every text is classified.  NULL and empty texts have no
@@ -66,17 +66,18 @@ def find_licenses(
     spark = docs.sparkSession
     every = paragraphs_of(docs, id_col, text_col)
     plain = every.where(~F.col("text").rlike(LEGAL)).select("text", F.xxhash64("text").alias("h"))
-    # Most paragraphs drop out before the sort, as their hash is too high.
-    share = min(1.0, 4 * examples / max(plain.count(), 1))
-    plain = plain.where(F.col("h") <= int((2 * share - 1) * (2**63 - 1))).orderBy("h").limit(2 * examples)
+    # Most paragraphs drop out by their hash before the sort.
+    share = min(1.0, 4 * examples / max(docs.count(), 1))
+    plain = plain.where(F.pmod("h", F.lit(1 << 40)) < int(share * (1 << 40))).orderBy("h").limit(2 * examples)
     ordinary = with_terms(spark.createDataFrame([(r.text, k % 2) for k, r in enumerate(plain.collect())], "text string, half int"))
     families = sorted(NOTICES)
     notices = with_terms(spark.createDataFrame([(n, f, float(k)) for k, f in enumerate(families) for n in NOTICES[f]], "text string, family string, label double"))
     none = float(len(families))
     # The few notices weigh as much together as the ordinary paragraphs.
     train = notices.select("terms", "label", F.lit(examples / 20.0).alias("weight")).union(ordinary.where("half = 0").select("terms", F.lit(none), F.lit(1.0)))
+    # So few rows fit in one task, which saves a shuffle for every step of the fit.
     tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
-    model = Pipeline(stages=[tf, LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, family="multinomial")]).fit(train)
+    model = Pipeline(stages=[tf, LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, family="multinomial")]).fit(train.coalesce(1))
 
     def classified(table: DataFrame) -> DataFrame:
         chances = vector_to_array("probability")
