@@ -79,7 +79,7 @@ def surprise(model: ToxicityModel, words: int, score: float) -> float:
     return (score - model.location) / model.scale - np.log(max(words, 1))
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 12_000) -> ToxicityModel:
     """Fit on labelled rows, at most about ``max_rows`` of them.
 
     When there are more, a share chosen by the hash of the text is used.  Rows
@@ -88,7 +88,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna()
     share = min(1.0, max_rows / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < int(share * (1 << 40)))
     # A word counts once for each word before it: copies of one toxic text then
     # don't make its harmless words look toxic.
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))
