@@ -112,9 +112,10 @@ def scan(
     near = scanned.select("id", "digest", F.explode("near").alias("n")).select("id", "digest", "n.*")
     entities = near.groupBy("entity").agg(F.countDistinct("around").alias("n_entity"))
     together = near.groupBy("entity", "term").agg(F.countDistinct("around").alias("n_both")).where(F.col("n_both") >= least_contexts)
-    # Document frequency over the whole corpus, of the terms in question only.
+    # Document frequency over the whole corpus.
     words = rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    spread = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Counted before the join, so that a very common word is shuffled once for each task.
+    spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(float(max(rows.count(), 2)))
     # A term can meet an entity several times in one document.
     apart = F.log(F.greatest(F.col("n_term") / F.col("n_both"), F.lit(1.0)))
