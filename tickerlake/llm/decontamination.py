@@ -27,8 +27,9 @@ TEMPLATES = (
     (r"(?<=[\p{Ll},;]\s)\p{Lu}\p{Ll}+(?=[\s.,;:!?)]|$)", "#name"),
     (r"[^\p{L}\p{N}#\s]+", ""),
 )
-#: Windows up to this number are sent to every task; more are joined by shuffle.
-BROADCAST_WINDOWS = 2_000_000
+#: Up to this number, windows of items and likely pairs are sent to every task;
+#: more are joined by shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def template(text: Column) -> Column:
@@ -60,7 +61,7 @@ def find_leaks(
     bench = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
     items = _windows_of(bench, "item", window).distinct().checkpoint()
     items = items.join(items.groupBy("item").agg(F.count("*").alias("n_item")), "item")
-    if items.count() <= BROADCAST_WINDOWS:
+    if items.count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     met = _windows_of(rows, "id", window).join(items, "w")
@@ -68,7 +69,10 @@ def find_leaks(
     likely = held.where(F.col("share") >= least_share).checkpoint()
 
     # What fills the slots, for likely pairs only.
-    theirs = _slots_of(rows.join(likely, "id"), ["id", "item"], window).withColumnRenamed("slots", "theirs")
+    pairs = likely.select("id", "item")
+    if pairs.count() <= BROADCAST_ROWS:
+        pairs = F.broadcast(pairs)
+    theirs = _slots_of(rows.join(pairs, "id"), ["id", "item"], window).withColumnRenamed("slots", "theirs")
     ours = _slots_of(bench.join(likely.select("item").distinct(), "item"), ["item"], window).withColumnRenamed("slots", "ours")
     slots = theirs.join(ours, ["item", "w"]).select("id", "item", F.explode(F.arrays_zip("ours", "theirs")).alias("s")).groupBy("id", "item", "s.ours", "s.theirs").count()
     # Another copy of a window can stand elsewhere, so the usual filling decides.
@@ -92,7 +96,8 @@ def _slots_of(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     both = F.arrays_zip(F.split(template(F.col("text")), r"\s").alias("t"), F.split(F.lower("text"), r"\s").alias("o"))
     words = rows.select(*keys, both.alias("both")).select(*keys, F.filter("both", lambda x: x["t"] != "").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    parts = words.where(F.size("words") > 0).select(*keys, F.explode(F.transform(starts, lambda k: F.slice("words", k, size))).alias("part"))
+    # A filter on the words would move below the join and make templates of all documents.
+    parts = words.select(*keys, F.explode(F.transform(starts, lambda k: F.slice("words", k, size))).alias("part"))
     slots = F.transform(F.filter("part", lambda x: x["t"].startswith("#")), lambda x: F.regexp_replace(x["o"], r"[^\p{L}\p{N}.,]|[.,]+$", ""))
     return parts.select(*keys, F.xxhash64(*[F.get("part", F.lit(j))["t"] for j in range(size)]).alias("w"), slots.alias("slots")).where(F.size("slots") > 0)
 
