@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("quote_responses", "news_pages", "news_documents", "news_exports", "volume_metrics")
+TABLES = ("quote_responses", "quote_refetches", "news_pages", "news_documents", "news_exports", "volume_metrics")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -122,6 +122,7 @@ CARD = T.StructType([
 
 RAW_TABLES = {
     "quote_responses": QUOTE_RESPONSES,
+    "quote_refetches": QUOTE_RESPONSES,
     "news_pages": NEWS_PAGES,
     "news_documents": NEWS_DOCUMENTS,
     "news_exports": NEWS_EXPORTS,
