@@ -133,7 +133,7 @@ def test_repeated_keys_keep_the_last_value(spark):
     assert got == [("a", "2"), ("b", "y"), ("c", None)]
 
 
-def test_cluster_settings_scale_with_input():
+def test_cluster_settings_scale_with_the_shuffle():
     from tickerlake.session import cluster_settings
 
     small = cluster_settings(1 << 30)

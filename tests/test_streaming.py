@@ -62,6 +62,26 @@ def test_incremental_silver(spark, tmp_root):
     assert spark_rows(got) == spark_rows(Q.silver_quotes(landed))
 
 
+def test_incremental_silver_follows_keys_landed_again(spark, tmp_root):
+    """The second body lacks a day of the first, which no other body holds."""
+    import datetime as dt
+    import json
+
+    def land(symbol, closes):
+        bars = {day: {"4. close": close} for day, close in closes.items()}
+        body = json.dumps({"Meta Data": {"2. Symbol": symbol}, "Time Series (Daily)": bars})
+        write_bronze_quotes(spark.createDataFrame([(body, symbol, dt.date(2025, 1, 9))], "body string, symbol string, snapshot_date date"), tmp_root)
+        _drain(incremental_silver.start_incremental_silver(spark, tmp_root, f"{tmp_root}/silver", f"{tmp_root}/ck"))
+        got = incremental_silver.read_incremental_silver(spark, f"{tmp_root}/silver")
+        return sorted((r.symbol, r.data_particao, r.close) for r in got.collect())
+
+    land("AAA", {"2025-01-02": "1", "2025-01-03": "2"})
+    land("BBB", {"2025-01-03": "5"})
+    assert land("AAA", {"2025-01-03": "3"}) == [("AAA", "2025-01-03", 3.0), ("BBB", "2025-01-03", 5.0)]
+    assert land("AAA", {}) == [("BBB", "2025-01-03", 5.0)]
+    assert land("AAA", {"2025-01-02": "4"}) == [("AAA", "2025-01-02", 4.0), ("BBB", "2025-01-03", 5.0)]
+
+
 def test_weekly_latest_stream_retracts_replaced_bodies(spark, tmp_root):
     """A later call replacing a body removes that body's bars, even when its
     bucket is left without any."""

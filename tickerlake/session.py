@@ -21,12 +21,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session; only when none is configured (a local test
-    session) a private folder is created and registered.
+    Read from the session.  When none is configured, a local session gets a
+    private folder; on a cluster that folder would be missing on the other
+    machines, so this raises an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tickerlake-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()
@@ -54,8 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def cluster_settings(input_bytes: int, executor_cores: int = 4, target_partition_bytes: int = 256 << 20) -> dict:
-    """Suggested session settings for a run over ``input_bytes`` of raw input.
+def cluster_settings(shuffle_bytes: int, executor_cores: int = 4, target_partition_bytes: int = 256 << 20) -> dict:
+    """Suggested session settings for jobs whose largest shuffle writes ``shuffle_bytes``.
+
+    Take that size from an earlier or smaller run: it is usually far below the
+    raw input, and partitions sized to the input make too many shuffle blocks.
 
     - Shuffle partitions are sized so one reduce partition holds about
       ``target_partition_bytes`` (adaptive execution then coalesces small
@@ -66,7 +72,7 @@ def cluster_settings(input_bytes: int, executor_cores: int = 4, target_partition
     - Adaptive execution broadcasts a join side only when its measured
       size is under 64 MB, and splits skewed join and rebalance partitions.
     """
-    partitions = max(executor_cores * 2, -(-input_bytes // target_partition_bytes))
+    partitions = max(executor_cores * 2, -(-shuffle_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
