@@ -70,6 +70,11 @@ BRONZE_NEWS_DOC = T.StructType([
     T.StructField("data_coleta", T.StructType([T.StructField("$date", STR)])),
 ])
 
+# The same with the collection time as written, to tell text from other forms.
+EXPORTED_NEWS = T.StructType(
+    BRONZE_NEWS_DOC.fields[:-1] + [T.StructField("data_coleta", T.StructType([T.StructField("$date", T.VariantType())]))]
+)
+
 BRONZE_NEWS_FILE = T.StructType(
     BRONZE_NEWS_DOC.fields + [T.StructField("_corrupt_record", STR)]
 )
