@@ -217,7 +217,8 @@ def test_leaks_with_other_numbers_and_names(spark, odd, none):
 
 
 def test_following_crosses_ranges(spark):
-    ids = [-5, 0, 3, 4095, 4096, 99_999, 10**12]
+    rng = random.Random(5)
+    ids = sorted({-5, 0, 3, *(rng.getrandbits(rng.randrange(1, 63)) for _ in range(3000))})
     got = {r.id: r.next for r in following(spark.createDataFrame([(i,) for i in ids], "id long")).collect()}
     assert got == dict(zip(ids, [*ids[1:], ids[0]], strict=True))
 

@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.hamming import as_long, distance
-
-#: Ids in one step of ``following``.
-ID_RANGE = 4096
+from tickerlake.session import checkpoint_dir
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -81,12 +79,15 @@ def search(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
 def following(ids: DataFrame) -> DataFrame:
     """``id`` and ``next``, the next larger id; the largest is followed by the smallest.
 
-    ``ids`` has one column ``id`` of distinct whole numbers.  Ids are ordered
-    within ranges; only the smallest id of every range meets the others.
+    ``ids`` has one column ``id`` of distinct values.  They are sorted by ranges
+    that hold about as many ids each, however the ids are spread; only the
+    smallest id of every range meets the others.
     """
-    ranged = ids.select("id", F.floor(F.col("id") / ID_RANGE).alias("range"))
+    checkpoint_dir(ids.sparkSession)
+    # Written down, as the limits of the ranges depend on a sample.
+    ranged = ids.select("id").repartitionByRange("id").select("id", F.spark_partition_id().alias("range")).checkpoint()
     heads = ranged.groupBy("range").agg(F.min("id").alias("head"))
-    after = heads.select("range", F.lead("head").over(Window.orderBy("range")).alias("after"), F.min("head").over(Window.partitionBy()).alias("first"))
+    after = heads.select("range", F.lead("head").over(Window.orderBy("head")).alias("after"), F.min("head").over(Window.partitionBy()).alias("first"))
     inner = F.lead("id").over(Window.partitionBy("range").orderBy("id"))
     return ranged.withColumn("inner", inner).join(after, "range").select("id", F.coalesce("inner", "after", "first").alias("next"))
 
