@@ -115,5 +115,6 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.max(F.when(F.col("version") == 0, F.col("fp"))).alias("fp"), F.max(F.when(F.col("version") == 1, F.col("fp"))).alias("edited_fp")
     )
     facts = edited.select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    own = facts.join(prints, "id").join(order, "id")
-    return own.join(prints.select(F.col("id").alias("next"), F.col("fp").alias("next_fp")), "next").drop("next")
+    # Written down, as every fingerprint is used for its own and for the previous text.
+    own = facts.join(prints, "id").join(order, "id").checkpoint()
+    return own.join(own.select(F.col("id").alias("next"), F.col("fp").alias("next_fp")), "next").drop("next")
