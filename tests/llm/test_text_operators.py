@@ -216,6 +216,18 @@ def test_leaks_with_other_numbers_and_names(spark, odd, none):
     assert remove_leaks(odd, bench).count() == len(ODD)
 
 
+def test_leaks_with_parallel_phrases_and_several_copies(spark):
+    trains = "A train travels 60 km in 2 hours. A car travels 90 km in 3 hours. A bus travels 80 km in 4 hours. Which of them is the fastest?"
+    other = trains.replace("60", "75").replace("90", "85").replace(" 3 ", " 5 ")
+    mixed = "A baker sells 12 rolls in the morning and then sells 12 cakes in the evening of the same day"
+    bench = spark.createDataFrame([(1, trains), (2, mixed)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, trains), (2, f"{other} Some words between. {trains}"), (3, other), (4, f"{other} And then. {other.replace('75', '15').replace('85', '25')}"),
+        (5, trains.replace("Which of", "And now which of")), (6, mixed.replace("12 rolls", "15 rolls")),
+    ], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, bench).collect()} == {(1, 1, 0), (2, 1, 0), (3, 1, 3), (4, 1, 3), (5, 1, 0)}
+
+
 def test_following_crosses_ranges(spark):
     rng = random.Random(5)
     ids = sorted({-5, 0, 3, *(rng.getrandbits(rng.randrange(1, 63)) for _ in range(3000))})

@@ -3,14 +3,14 @@
 Numbers, units and names become typed placeholders, so an item and its
 re-parameterised copy have the same template.  Five-word windows of the
 templates meet in a hash join.  A document holds an item when it has at least
-four fifths of the item's windows and its slots are filled consistently: each
-value of the item is replaced by one value throughout, as in a real variant of
-the question and unlike a chance likeness.  All steps are DataFrame expressions.
+four fifths of the item's windows and its slots are filled consistently at one place:
+each value of the item is replaced by one value throughout, as in a real variant
+of the question and unlike a chance likeness.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.session import checkpoint_dir
@@ -72,14 +72,16 @@ def find_leaks(
     pairs = likely.select("id", "item")
     if pairs.count() <= BROADCAST_ROWS:
         pairs = F.broadcast(pairs)
-    theirs = _slots_of(rows.join(pairs, "id"), ["id", "item"], window).withColumnRenamed("slots", "theirs")
-    ours = _slots_of(bench.join(likely.select("item").distinct(), "item"), ["item"], window).withColumnRenamed("slots", "ours")
-    slots = theirs.join(ours, ["item", "w"]).select("id", "item", F.explode(F.arrays_zip("ours", "theirs")).alias("s")).groupBy("id", "item", "s.ours", "s.theirs").count()
-    # Another copy of a window can stand elsewhere, so the usual filling decides.
-    usual = slots.groupBy("id", "item", "ours").agg(F.max(F.struct("count", "theirs")).alias("m"), F.sum("count").alias("all"))
-    checked = usual.groupBy("id", "item").agg(
+    theirs = _slots_of(rows.join(pairs, "id"), ["id", "item"], window).withColumnsRenamed({"slots": "theirs", "at": "p"})
+    ours = _slots_of(bench.join(likely.select("item").distinct(), "item"), ["item"], window).withColumnsRenamed({"slots": "ours", "at": "q"})
+    filled = _places(theirs.join(ours, ["item", "w"]).drop("w").checkpoint())
+    slots = filled.select("id", "item", "place", F.explode(F.arrays_zip("ours", "theirs")).alias("s")).groupBy("id", "item", "place", "s.ours", "s.theirs").count()
+    # An edited word shifts a window, so the usual filling decides.
+    usual = slots.groupBy("id", "item", "place", "ours").agg(F.max(F.struct("count", "theirs")).alias("m"), F.sum("count").alias("all"))
+    places = usual.groupBy("id", "item", "place").agg(
         F.min(F.col("m.count") / F.col("all")).alias("consistent"), F.sum((F.col("m.theirs") != F.col("ours")).cast("int")).alias("changed")
     )
+    checked = places.groupBy("id", "item").agg(F.max("consistent").alias("consistent"), F.min(F.when(F.col("consistent") >= least_share, F.col("changed"))).alias("changed"))
     found = likely.join(checked, ["id", "item"], "left").where(F.coalesce("consistent", F.lit(1.0)) >= least_share)
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", F.coalesce("changed", F.lit(0)).alias("changed"))
 
@@ -91,15 +93,39 @@ def _windows_of(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.select(key, words.alias("words")).where(F.size("words") > 0).select(key, F.explode(windows(F.col("words"), size)).alias("w"))
 
 
+def _places(met: DataFrame) -> DataFrame:
+    """What fills the item's windows at each place of the document that may hold it.
+
+    ``met`` pairs each window of an item (at word ``q``) with all its copies in
+    the document (at word ``p``).  Every distance between the two is a
+    ``place``, where each window takes its nearest copy; parallel phrases and
+    further copies of the item then don't mix.  In one more place, NULL, windows
+    take a copy with the item's own values wherever it stands.
+    """
+    pair = ["id", "item"]
+    asked = met.select(*pair, (F.col("p") - F.col("q")).alias("place")).distinct().join(met.select(*pair, "q", "ours").distinct(), pair)
+    none = F.lit(None)
+    copies = met.select(*pair, "q", F.col("p").alias("at"), F.struct("p", "theirs").alias("copy"), none.cast("int").alias("place"), none.cast("array<string>").alias("ours"))
+    lined = copies.unionByName(asked.withColumn("at", F.col("place") + F.col("q")), allowMissingColumns=True)
+    # Two sorts: a frame that ends with the partition would be read anew for each row.
+    order = Window.partitionBy(*pair, "q")
+    for name, by in (("before", F.asc("at")), ("after", F.desc("at"))):
+        lined = lined.withColumn(name, F.last("copy", ignorenulls=True).over(order.orderBy(by).rangeBetween(Window.unboundedPreceding, 0)))
+    earlier = F.col("after").isNull() | (F.col("at") - F.col("before.p") <= F.col("after.p") - F.col("at"))
+    near = lined.where("place is not null").select(*pair, "place", "ours", F.when(earlier, F.col("before.theirs")).otherwise(F.col("after.theirs")).alias("theirs"))
+    own = met.groupBy(*pair, "q", "ours").agg(F.max_by("theirs", F.col("theirs") == F.col("ours")).alias("theirs"))
+    return near.unionByName(own.select(*pair, none.cast("int").alias("place"), "ours", "theirs"))
+
+
 def _slots_of(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """Every window with slots: ``keys``, hash ``w``, and the words in its ``slots``."""
+    """Every window with slots: ``keys``, its first word ``at``, hash ``w``, and the words in its ``slots``."""
     both = F.arrays_zip(F.split(template(F.col("text")), r"\s").alias("t"), F.split(F.lower("text"), r"\s").alias("o"))
     words = rows.select(*keys, both.alias("both")).select(*keys, F.filter("both", lambda x: x["t"] != "").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     # A filter on the words would move below the join and make templates of all documents.
-    parts = words.select(*keys, F.explode(F.transform(starts, lambda k: F.slice("words", k, size))).alias("part"))
+    parts = words.select(*keys, F.posexplode(F.transform(starts, lambda k: F.slice("words", k, size))).alias("at", "part"))
     slots = F.transform(F.filter("part", lambda x: x["t"].startswith("#")), lambda x: F.regexp_replace(x["o"], r"[^\p{L}\p{N}.,]|[.,]+$", ""))
-    return parts.select(*keys, F.xxhash64(*[F.get("part", F.lit(j))["t"] for j in range(size)]).alias("w"), slots.alias("slots")).where(F.size("slots") > 0)
+    return parts.select(*keys, "at", F.xxhash64(*[F.get("part", F.lit(j))["t"] for j in range(size)]).alias("w"), slots.alias("slots")).where(F.size("slots") > 0)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
