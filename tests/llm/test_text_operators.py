@@ -228,6 +228,17 @@ def test_leaks_with_parallel_phrases_and_several_copies(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, bench).collect()} == {(1, 1, 0), (2, 1, 0), (3, 1, 3), (4, 1, 3), (5, 1, 0)}
 
 
+def test_leaks_with_names_that_open_sentences(spark):
+    tom = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
+    sums = "Take the sum of all the numbers from 7 up to 12? Then halve it (for 30) and say what is left of 55?"
+    river = "The river is long and deep and cold. It never freezes over in the winter."
+    bench = spark.createDataFrame([(1, tom), (2, sums), (3, river)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, tom.replace("Tom", "Ann")), (2, river.upper()), (4, sums.replace("12", "19").replace("30", "31").replace("55", "56")), (5, "Ann has 3 apples."),
+    ], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, bench).collect()} == {(1, 1, 1), (2, 3, 0), (4, 2, 3)}
+
+
 def test_following_crosses_ranges(spark):
     rng = random.Random(5)
     ids = sorted({-5, 0, 3, *(rng.getrandbits(rng.randrange(1, 63)) for _ in range(3000))})

@@ -22,21 +22,23 @@ UNITS = (
 )
 #: Templates, applied in this order; none changes the white space of a text.
 TEMPLATES = (
-    (r"(?<!\S)[(\"'$€£+-]*\d[\d.,:/%-]*(?!\S)", "#num"),
+    (r"(?<!\S)[(\"'$€£+-]*\d[\d.,:/%-]*[\p{Pe}\p{Pf}\"'.,:;!?…]*(?!\S)", "#num"),
     (rf"(?<=#num\s)(?i:{UNITS})(?=[\s.,;:!?)]|$)", "#unit"),
-    (r"(?<=[\p{Ll},;]\s)\p{Lu}\p{Ll}+(?=[\s.,;:!?)]|$)", "#name"),
-    (r"[^\p{L}\p{N}#\s]+", ""),
 )
+#: Capitalised words inside a sentence, or anywhere.  Texts are compared both
+#: ways: names also open sentences, but so do other words, and a copy in capitals
+#: or with another first letter has those as plain words.
+NAMES = (r"(?<=[\p{Ll},;]\s)\p{Lu}\p{Ll}+(?=[\s.,;:!?)]|$)", r"(?<![\p{L}\p{N}#])\p{Lu}\p{Ll}+(?=[\s.,;:!?)]|$)")
 #: Up to this number, windows of items and likely pairs are sent to every task;
 #: more are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
-def template(text: Column) -> Column:
-    """Lower-case words with typed placeholders for numbers, units and names."""
+def template(text: Column, names: str) -> Column:
+    """Lower-case words with typed placeholders for numbers, units and ``names``."""
     for pattern, placeholder in TEMPLATES:
         text = F.regexp_replace(text, pattern, placeholder)
-    return F.lower(text)
+    return F.lower(F.regexp_replace(F.regexp_replace(text, names, "#name"), r"[^\p{L}\p{N}#\s]+", ""))
 
 
 def windows(words: Column, size: int) -> Column:
@@ -59,38 +61,44 @@ def find_leaks(
     """
     checkpoint_dir(docs.sparkSession)
     bench = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
-    items = _windows_of(bench, "item", window).distinct().checkpoint()
-    items = items.join(items.groupBy("item").agg(F.count("*").alias("n_item")), "item")
+    items = _windows_of(bench, "item", window).select("item", "w", F.explode("ways").alias("way")).distinct().checkpoint()
+    items = items.join(items.groupBy("item", "way").agg(F.count("*").alias("n_item")), ["item", "way"])
     if items.count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    met = _windows_of(rows, "id", window).join(items, "w")
-    held = met.groupBy("id", "item", "n_item").agg(F.countDistinct("w").alias("n")).select("id", "item", (F.col("n") / F.col("n_item")).alias("share"))
+    met = _windows_of(rows, "id", window).select("id", "w").join(items, "w")
+    held = met.groupBy("id", "item", "way", "n_item").agg(F.countDistinct("w").alias("n")).select("id", "item", "way", (F.col("n") / F.col("n_item")).alias("share"))
     likely = held.where(F.col("share") >= least_share).checkpoint()
 
     # What fills the slots, for likely pairs only.
-    pairs = likely.select("id", "item")
+    pairs = likely.select("id", "item", "way")
     if pairs.count() <= BROADCAST_ROWS:
         pairs = F.broadcast(pairs)
-    theirs = _slots_of(rows.join(pairs, "id"), ["id", "item"], window).withColumnsRenamed({"slots": "theirs", "at": "p"})
-    ours = _slots_of(bench.join(likely.select("item").distinct(), "item"), ["item"], window).withColumnsRenamed({"slots": "ours", "at": "q"})
-    filled = _places(theirs.join(ours, ["item", "w"]).drop("w").checkpoint())
-    slots = filled.select("id", "item", "place", F.explode(F.arrays_zip("ours", "theirs")).alias("s")).groupBy("id", "item", "place", "s.ours", "s.theirs").count()
+    theirs = _slots_of(rows.join(pairs, "id"), ["id", "item", "way"], window).withColumnsRenamed({"slots": "theirs", "at": "p"})
+    ours = _slots_of(bench.join(likely.select("item", "way").distinct(), "item"), ["item", "way"], window).withColumnsRenamed({"slots": "ours", "at": "q"})
+    filled = _places(theirs.join(ours, ["item", "way", "w"]).drop("w").checkpoint())
+    slots = filled.select("id", "item", "way", "place", F.explode(F.arrays_zip("ours", "theirs")).alias("s")).groupBy("id", "item", "way", "place", "s.ours", "s.theirs").count()
     # An edited word shifts a window, so the usual filling decides.
-    usual = slots.groupBy("id", "item", "place", "ours").agg(F.max(F.struct("count", "theirs")).alias("m"), F.sum("count").alias("all"))
-    places = usual.groupBy("id", "item", "place").agg(
+    usual = slots.groupBy("id", "item", "way", "place", "ours").agg(F.max(F.struct("count", "theirs")).alias("m"), F.sum("count").alias("all"))
+    places = usual.groupBy("id", "item", "way", "place").agg(
         F.min(F.col("m.count") / F.col("all")).alias("consistent"), F.sum((F.col("m.theirs") != F.col("ours")).cast("int")).alias("changed")
     )
-    checked = places.groupBy("id", "item").agg(F.max("consistent").alias("consistent"), F.min(F.when(F.col("consistent") >= least_share, F.col("changed"))).alias("changed"))
-    found = likely.join(checked, ["id", "item"], "left").where(F.coalesce("consistent", F.lit(1.0)) >= least_share)
-    return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", F.coalesce("changed", F.lit(0)).alias("changed"))
+    checked = places.groupBy("id", "item", "way").agg(F.max("consistent").alias("consistent"), F.min(F.when(F.col("consistent") >= least_share, F.col("changed"))).alias("changed"))
+    found = likely.join(checked, ["id", "item", "way"], "left").where(F.coalesce("consistent", F.lit(1.0)) >= least_share)
+    best = found.groupBy("id", "item").agg(F.max("share").alias("share"), F.min(F.coalesce("changed", F.lit(0))).alias("changed"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "changed")
 
 
 def _windows_of(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """``key`` and hash ``w`` of every template window of ``text``."""
-    words = F.filter(F.split(template(F.col("text")), r"\s+"), lambda w: w != "")
-    # A step of its own: inside the lambda the words would be split anew for every window.
-    return rows.select(key, words.alias("words")).where(F.size("words") > 0).select(key, F.explode(windows(F.col("words"), size)).alias("w"))
+    """``key`` and hash ``w`` of every template window of ``text``, and the ``ways`` of typing names that give it."""
+    words = [F.filter(F.split(template(F.col("text"), names), r"\s+"), lambda w: w != "").alias(f"words{k}") for k, names in enumerate(NAMES)]
+    # Steps of their own: inside the lambda the words would be split anew for every window.
+    hashed = rows.select(key, *words).where(F.size("words0") > 0).select(key, *[windows(F.col(f"words{k}"), size).alias(f"w{k}") for k in range(len(NAMES))])
+    # Both ways have a window at each word; most are equal.
+    each = hashed.select(key, F.explode(F.arrays_zip("w0", "w1")).alias("w"))
+    same = F.array(F.struct(F.col("w.w0").alias("w"), F.array(F.lit(0), F.lit(1)).alias("ways")))
+    two = F.array(*[F.struct(F.col(f"w.w{k}").alias("w"), F.array(F.lit(k)).alias("ways")) for k in range(len(NAMES))])
+    return each.select(key, F.inline(F.when(F.col("w.w0") == F.col("w.w1"), same).otherwise(two)))
 
 
 def _places(met: DataFrame) -> DataFrame:
@@ -102,7 +110,7 @@ def _places(met: DataFrame) -> DataFrame:
     further copies of the item then don't mix.  In one more place, NULL, windows
     take a copy with the item's own values wherever it stands.
     """
-    pair = ["id", "item"]
+    pair = ["id", "item", "way"]
     asked = met.select(*pair, (F.col("p") - F.col("q")).alias("place")).distinct().join(met.select(*pair, "q", "ours").distinct(), pair)
     none = F.lit(None)
     copies = met.select(*pair, "q", F.col("p").alias("at"), F.struct("p", "theirs").alias("copy"), none.cast("int").alias("place"), none.cast("array<string>").alias("ours"))
@@ -119,7 +127,8 @@ def _places(met: DataFrame) -> DataFrame:
 
 def _slots_of(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     """Every window with slots: ``keys``, its first word ``at``, hash ``w``, and the words in its ``slots``."""
-    both = F.arrays_zip(F.split(template(F.col("text")), r"\s").alias("t"), F.split(F.lower("text"), r"\s").alias("o"))
+    typed = F.when(F.col("way") == 0, template(F.col("text"), NAMES[0])).otherwise(template(F.col("text"), NAMES[1]))
+    both = F.arrays_zip(F.split(typed, r"\s").alias("t"), F.split(F.lower("text"), r"\s").alias("o"))
     words = rows.select(*keys, both.alias("both")).select(*keys, F.filter("both", lambda x: x["t"] != "").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     # A filter on the words would move below the join and make templates of all documents.
