@@ -201,6 +201,14 @@ def test_terms_that_disclose_are_found_and_removed(spark, odd, none):
     assert scan(none).count() == sanitise(none).count() == 0 and set(KINDS) == {"email", "ip", "card", "phone"}
 
 
+def test_terms_beside_an_entity_met_once_or_twice(spark):
+    # Invented people and addresses.
+    rows = [(0, "hello zorblax ann@corp.example"), (1, "hello quimby bob@corp.example"), (2, "quimby hello again bob@corp.example")]
+    docs = spark.createDataFrame(rows + [(k, f"hello there again {k}") for k in range(3, 1000)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    assert (texts[0], texts[1], texts[2], texts[3]) == ("hello <TERM> <EMAIL>", "hello <TERM> <EMAIL>", "<TERM> hello again <EMAIL>", "hello there again 3")
+
+
 def test_leaks_with_other_numbers_and_names(spark, odd, none):
     item = "Anna has 12 apples and buys 30 kg of pears from Bob for 5 dollars, how many does Anna have after 12 days?"
     bench = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

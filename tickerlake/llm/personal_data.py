@@ -79,16 +79,13 @@ def hash_text(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def scan(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_at: float = 0.95, generalise_at: float = 0.85, least_contexts: int = 4
-) -> DataFrame:
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_at: float = 0.95, generalise_at: float = 0.85) -> DataFrame:
     """``id``, ``digest`` of the text, and ``spans`` of every row.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive).
     Besides the four kinds of personal data, ``remove`` and ``generalise`` mark
-    terms that disclose an entity.  A term counts only when it stands near the
-    entity in ``least_contexts`` different surroundings, so copies of one text
-    prove nothing.  NULL texts are empty.  Repeated rows keep their rows, rows
+    terms that disclose an entity.  Few contexts prove less than many: each term
+    counts as met once more without the entity.  NULL texts are empty.  Repeated rows keep their rows, rows
     with a NULL id are scanned too, and other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
@@ -111,14 +108,14 @@ def scan(
     scanned = rows.select("id", F.xxhash64("text").alias("digest"), "text").mapInArrow(run, schema).checkpoint()
     near = scanned.select("id", "digest", F.explode("near").alias("n")).select("id", "digest", "n.*")
     entities = near.groupBy("entity").agg(F.countDistinct("around").alias("n_entity"))
-    together = near.groupBy("entity", "term").agg(F.countDistinct("around").alias("n_both")).where(F.col("n_both") >= least_contexts)
+    together = near.groupBy("entity", "term").agg(F.countDistinct("around").alias("n_both"))
     # Document frequency over the whole corpus.
     words = rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     # Counted before the join, so that a very common word is shuffled once for each task.
     spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
     total = F.lit(float(max(rows.count(), 2)))
     # A term can meet an entity several times in one document.
-    apart = F.log(F.greatest(F.col("n_term") / F.col("n_both"), F.lit(1.0)))
+    apart = F.log(F.greatest((F.col("n_term") + 1) / F.col("n_both"), F.lit(1.0)))
     disclosed = (
         together.join(entities, "entity").join(spread, "term")
         .withColumn("share", 1 - apart / F.log(F.greatest(total / F.col("n_entity"), F.lit(2.0))))
