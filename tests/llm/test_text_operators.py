@@ -209,6 +209,13 @@ def test_terms_beside_an_entity_met_once_or_twice(spark):
     assert (texts[0], texts[1], texts[2], texts[3]) == ("hello <TERM> <EMAIL>", "hello <TERM> <EMAIL>", "<TERM> hello again <EMAIL>", "hello there again 3")
 
 
+def test_copies_of_a_text_do_not_hide_its_terms(spark):
+    # An invented address; 1,000 copies of one of four texts.
+    rows = [(k, f"hello {'abcd'[k] * 4} zorblax ann@corp.example") for k in range(4)] + [(k, "hello aaaa zorblax ann@corp.example") for k in range(4, 1004)]
+    docs = spark.createDataFrame(rows + [(k, f"hello there again {k}") for k in range(2000, 3000)], "doc_id long, text string")
+    assert sanitise(docs).where("text like '%zorblax%'").count() == 0
+
+
 def test_leaks_with_other_numbers_and_names(spark, odd, none):
     item = "Anna has 12 apples and buys 30 kg of pears from Bob for 5 dollars, how many does Anna have after 12 days?"
     bench = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

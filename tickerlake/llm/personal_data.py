@@ -30,6 +30,9 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
+#: Up to this number, rows of a small table are sent to every task; more are
+#: joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -57,28 +60,21 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = 48) -> list[tuple[str, str, int, int, int]]:
-    """(entity, term, start, end, digest of the surroundings) of each word near a span."""
+def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = 48) -> list[tuple[str, str, int, int]]:
+    """(entity, term, start, end) of each word near a span."""
     near = []
     for start, kind, end in spans:
         entity = f"{KINDS[kind]}:{text[start:end].lower()}"
         before, after = text[max(0, start - reach) : start], text[end : end + reach]
-        around = hash_text(before + "\0" + after)
         for part, offset in ((before, start - len(before)), (after, end)):
             for m in TERM.finditer(part):
                 a, b = offset + m.start(), offset + m.end()
                 whole = (a == 0 or not text[a - 1].isalpha()) and (b == len(text) or not text[b].isalpha())
                 if whole and not any(s < b and a < e for s, _, e in spans):
-                    near.append((entity, m[0].lower(), a, b, around))
+                    near.append((entity, m[0].lower(), a, b))
     return near
 
 
-def hash_text(text: str) -> int:
-    import xxhash
-
-    return xxhash.xxh64_intdigest(text) - (1 << 63)
-
-
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_at: float = 0.95, generalise_at: float = 0.85) -> DataFrame:
     """``id``, ``digest`` of the text, and ``spans`` of every row.
 
@@ -94,26 +90,32 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        near_shape = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("around", pa.int64())])
+        near_shape = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         for batch in batches:
             spans, near = [], []
             for value in batch["text"]:
                 text = value.as_py()
                 found = find_personal_data(text)
                 spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
-                near.append([dict(zip(("entity", "term", "start", "end", "around"), x, strict=True)) for x in nearby_terms(text, found)])
+                near.append([dict(zip(("entity", "term", "start", "end"), x, strict=True)) for x in nearby_terms(text, found)])
             yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array(spans, pa.list_(shape)), pa.array(near, pa.list_(near_shape))], ["id", "digest", "base", "near"])
 
-    schema = f"id {kind}, digest long, base {SPANS}, near array<struct<entity:string,term:string,start:int,end:int,around:long>>"
+    schema = f"id {kind}, digest long, base {SPANS}, near array<struct<entity:string,term:string,start:int,end:int>>"
     scanned = rows.select("id", F.xxhash64("text").alias("digest"), "text").mapInArrow(run, schema).checkpoint()
     near = scanned.select("id", "digest", F.explode("near").alias("n")).select("id", "digest", "n.*")
-    entities = near.groupBy("entity").agg(F.countDistinct("around").alias("n_entity"))
-    together = near.groupBy("entity", "term").agg(F.countDistinct("around").alias("n_both"))
-    # Document frequency over the whole corpus.
-    words = rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    entities = near.groupBy("entity").agg(F.countDistinct("digest").alias("n_entity"))
+    together = near.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both"))
+    # Everything is counted in different texts.  Each of n copies counts as 1/n,
+    # which needs no shuffle of the words to tell them apart.
+    texts = scanned.groupBy("digest").agg(F.count("*").alias("copies")).checkpoint()
+    copied = texts.where("copies > 1")
+    if copied.count() <= BROADCAST_ROWS:
+        copied = F.broadcast(copied)
+    weighed = rows.select(F.xxhash64("text").alias("digest"), "text").join(copied, "digest", "left")
+    words = weighed.select("copies", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     # Counted before the join, so that a very common word is shuffled once for each task.
-    spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(max(rows.count(), 2)))
+    spread = words.groupBy("term").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("n_term"))
+    total = F.lit(float(max(texts.count(), 2)))
     # A term can meet an entity several times in one document.
     apart = F.log(F.greatest((F.col("n_term") + 1) / F.col("n_both"), F.lit(1.0)))
     disclosed = (
