@@ -216,6 +216,15 @@ def test_copies_of_a_text_do_not_hide_its_terms(spark):
     assert sanitise(docs).where("text like '%zorblax%'").count() == 0
 
 
+def test_terms_are_found_far_from_the_entity_and_without_it(spark):
+    # An invented person, named at both ends of a long text and once without the address.
+    far = "hello there again " * 50
+    rows = [(0, f"zorblax {far} ann@corp.example {far} Zorblax"), (1, f"zorblax {far} ann@corp.example"), (2, "hello zorblax")]
+    docs = spark.createDataFrame(rows + [(k, f"hello there again {k}") for k in range(3, 2000)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    assert texts[0] == f"<TERM> {far} <EMAIL> {far} <TERM>" and texts[2] == "hello <TERM>"
+
+
 def test_leaks_with_other_numbers_and_names(spark, odd, none):
     item = "Anna has 12 apples and buys 30 kg of pears from Bob for 5 dollars, how many does Anna have after 12 days?"
     bench = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

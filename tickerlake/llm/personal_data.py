@@ -1,11 +1,11 @@
-"""Personal data, and the words around it that give it away.
+"""Personal data, and the words that give it away.
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers.  Taking
-those out is not enough when a word nearby occurs with hardly anybody else, so
+those out is not enough when a word of the text occurs with hardly anybody else, so
 corpus co-occurrence measures disclosure: the share of an entity's information
 that a term supplies, PMI(term, entity) / IC(entity).  It is 1 for a term never
 met without the entity and 0 for an unrelated one.  Terms above one threshold
-are removed, those above a lower one are generalised.
+are removed wherever they stand, those above a lower one are generalised.
 """
 
 from __future__ import annotations
@@ -60,19 +60,13 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = 48) -> list[tuple[str, str, int, int]]:
-    """(entity, term, start, end) of each word near a span."""
-    near = []
-    for start, kind, end in spans:
-        entity = f"{KINDS[kind]}:{text[start:end].lower()}"
-        before, after = text[max(0, start - reach) : start], text[end : end + reach]
-        for part, offset in ((before, start - len(before)), (after, end)):
-            for m in TERM.finditer(part):
-                a, b = offset + m.start(), offset + m.end()
-                whole = (a == 0 or not text[a - 1].isalpha()) and (b == len(text) or not text[b].isalpha())
-                if whole and not any(s < b and a < e for s, _, e in spans):
-                    near.append((entity, m[0].lower(), a, b))
-    return near
+def find_terms(text: str, kinds: dict[str, str]) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each word in ``kinds`` outside personal data."""
+    taken = bytearray(len(text))
+    for start, _, end in find_personal_data(text):
+        taken[start:end] = b"\1" * (end - start)
+    words = ((kinds.get(m[0].lower()), *m.span()) for m in TERM.finditer(text))
+    return [(kind, a, b) for kind, a, b in words if kind and not any(taken[a:b])]
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_at: float = 0.95, generalise_at: float = 0.85) -> DataFrame:
@@ -80,7 +74,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive).
     Besides the four kinds of personal data, ``remove`` and ``generalise`` mark
-    terms that disclose an entity.  Few contexts prove less than many: each term
+    terms that disclose an entity, in all texts that hold them.  Terms and
+    entities meet when they are in one text, however far apart.  Few contexts prove less than many: each term
     counts as met once more without the entity.  NULL texts are empty.  Repeated rows keep their rows, rows
     with a NULL id are scanned too, and other columns are ignored.
     """
@@ -88,52 +83,64 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = dict(rows.dtypes)["id"]
 
+    shape = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        near_shape = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         for batch in batches:
-            spans, near = [], []
+            spans, entities = [], []
             for value in batch["text"]:
                 text = value.as_py()
                 found = find_personal_data(text)
                 spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
-                near.append([dict(zip(("entity", "term", "start", "end"), x, strict=True)) for x in nearby_terms(text, found)])
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array(spans, pa.list_(shape)), pa.array(near, pa.list_(near_shape))], ["id", "digest", "base", "near"])
-
-    schema = f"id {kind}, digest long, base {SPANS}, near array<struct<entity:string,term:string,start:int,end:int>>"
-    scanned = rows.select("id", F.xxhash64("text").alias("digest"), "text").mapInArrow(run, schema).checkpoint()
-    near = scanned.select("id", "digest", F.explode("near").alias("n")).select("id", "digest", "n.*")
-    entities = near.groupBy("entity").agg(F.countDistinct("digest").alias("n_entity"))
-    together = near.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both"))
+                entities.append(sorted({f"{KINDS[k]}:{text[a:b].lower()}" for a, k, b in found}))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array(spans, shape), pa.array(entities, pa.list_(pa.string()))], ["id", "digest", "base", "entities"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = []
+            for text, terms in zip(batch["text"], batch["terms"], strict=True):
+                found = find_terms(text.as_py(), {t["term"]: t["kind"] for t in terms.as_py()})
+                added.append([{"kind": k, "start": a, "end": b} for k, a, b in sorted(found)])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array(added, shape)], ["id2", "digest2", "added"])
+
+    keyed = rows.select("id", F.xxhash64("text").alias("digest"), "text")
+    scanned = keyed.mapInArrow(run, f"id {kind}, digest long, base {SPANS}, entities array<string>").checkpoint()
+    held = scanned.select("digest", F.explode("entities").alias("entity")).distinct()
+    # Entities met in the same texts have the same figures; a list of addresses is one group.
+    sets = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("digest").alias("a"), F.bit_xor(F.xxhash64("digest")).alias("b"))
+    groups = held.join(sets, "entity").select("digest", "n_entity", F.struct("n_entity", "a", "b").alias("group")).distinct()
     # Everything is counted in different texts.  Each of n copies counts as 1/n,
     # which needs no shuffle of the words to tell them apart.
     texts = scanned.groupBy("digest").agg(F.count("*").alias("copies")).checkpoint()
-    copied = texts.where("copies > 1")
-    if copied.count() <= BROADCAST_ROWS:
-        copied = F.broadcast(copied)
-    weighed = rows.select(F.xxhash64("text").alias("digest"), "text").join(copied, "digest", "left")
-    words = weighed.select("copies", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    copied = _small(texts.where("copies > 1"))
+    terms = F.explode(F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda t: F.length(t) >= 3)).alias("term")
+    words = keyed.join(copied, "digest", "left").select("copies", terms)
     # Counted before the join, so that a very common word is shuffled once for each task.
     spread = words.groupBy("term").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("n_term"))
     total = F.lit(float(max(texts.count(), 2)))
-    # A term can meet an entity several times in one document.
-    apart = F.log(F.greatest((F.col("n_term") + 1) / F.col("n_both"), F.lit(1.0)))
+    near = keyed.join(_small(held.select("digest").distinct()), "digest").select("digest", terms).distinct()
+    ic = F.log(F.greatest(total / F.col("n_entity"), F.lit(2.0)))
+    # Terms too common for the threshold even if they met the entity in all its texts are not paired with it.
+    rare = F.log((F.col("n_term") + 1) / F.col("n_entity")) <= (1 - generalise_at) * ic + 1e-9
+    together = near.join(spread, "term").join(groups, "digest").where(rare).groupBy("group", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
     disclosed = (
-        together.join(entities, "entity").join(spread, "term")
-        .withColumn("share", 1 - apart / F.log(F.greatest(total / F.col("n_entity"), F.lit(2.0))))
+        together.withColumn("share", 1 - F.log(F.greatest((F.col("n_term") + 1) / F.col("n_both"), F.lit(1.0))) / ic)
         .where(F.col("share") >= generalise_at)
-        .select("entity", "term", F.when(F.col("share") >= remove_at, "remove").otherwise("generalise").alias("kind"))
-    )
-    added = (
-        near.join(disclosed, ["entity", "term"])
-        .groupBy("id", "digest", "start", "end").agg(F.max("kind").alias("kind"))
-        .groupBy("id", "digest").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
-        .withColumnsRenamed({"id": "id2", "digest": "digest2"})
+        .groupBy("term").agg(F.max(F.when(F.col("share") >= remove_at, "remove").otherwise("generalise")).alias("kind"))
+        .checkpoint()
     )
+    hits = keyed.select("digest", terms).join(_small(disclosed), "term").groupBy("digest").agg(F.collect_set(F.struct("term", "kind")).alias("terms")).checkpoint()
+    marked = keyed.join(_small(hits), "digest").select("id", "digest", "text", "terms")
+    added = marked.mapInArrow(mark, f"id2 {kind}, digest2 long, added {SPANS}").dropDuplicates(["id2", "digest2"])
     joined = scanned.join(added, F.col("id").eqNullSafe(F.col("id2")) & (F.col("digest") == F.col("digest2")), "left")
     return joined.select("id", "digest", F.concat("base", F.coalesce("added", F.array().cast(SPANS))).alias("spans"))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """``table``, sent to every task unless it is long."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def redact(text: str, spans: list[dict]) -> str:
     """The text without its spans: a tag for each kind, nothing for ``remove``."""
     out, done = [], 0
