@@ -338,6 +338,14 @@ def test_toxicity_on_held_out_rows(spark, odd, none):
     assert odd.select(toxicity_column(spark, blank, F.col("text"))["score"].alias("s")).where("s < 0.5").count() == len(ODD)
 
 
+def test_rare_toxic_words_are_learnt_from_many_rows(spark):
+    # Made-up words, each in five of 19,000 labelled rows.
+    rare = {f"grunk{c}" for c in "abcdefghijklmnopqrst"}
+    rows = [(f"{b} {w}", 1) for w in sorted(rare) for b in ("one", "two", "three", "four", "five")]
+    rows += [(f"plain words {k}", k % 2) for k in range(18_900)]
+    assert rare <= set(fit_toxicity(spark.createDataFrame(rows, "text string, toxic int")).words)
+
+
 def test_license_notices(spark, odd, none):
     plain = ["the committee met on monday to discuss the harvest", "rain fell on the hills all week", "she sold the old boat to her brother"]
     rows = [(k, f"{plain[k % 3]} {k}\n{plain[(k + 1) % 3]}") for k in range(60)]
