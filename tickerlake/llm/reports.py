@@ -9,12 +9,15 @@ from tickerlake.llm import bpe
 from tickerlake.llm.decontamination import find_leaks
 from tickerlake.llm.fingerprints import edited_fingerprints, likeness, search
 from tickerlake.llm.hamming import hex_digits
+from tickerlake.llm.hard_negatives import hard_negatives
 from tickerlake.llm.language_id import fit_languages, language_column
 from tickerlake.llm.licenses import find_licenses
+from tickerlake.llm.line_dedup import drop_lines, keep_bitmaps
 from tickerlake.llm.near_duplicates import near_duplicates
 from tickerlake.llm.personal_data import KINDS, scan
 from tickerlake.llm.repeated_text import remove_repeats
 from tickerlake.llm.toxicity import fit_toxicity, toxicity_column
+from tickerlake.llm.whitening import whiten
 from tickerlake.session import checkpoint_dir
 
 
@@ -22,6 +25,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+
+
 def fold(folds: int) -> Column:
     """Stable fold of a document, from its id alone."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -117,3 +124,27 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in documents, with their family."""
     return find_licenses(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight directions in which all of them vary most.
+
+    ``deviation`` is NULL where it is beyond 64 bits; ``exact_deviation`` never is.
+    """
+    found = whiten(embeddings(spark, folder), components=8, scale=1024, offset=100_000)
+    return found.withColumn("exact_deviation", F.col("deviation")).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Every seventh row gets the next label first, so that mining meets wrong labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(embeddings(spark, folder).withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that many documents share."""
+    docs = documents(spark, folder)
+    return drop_lines(docs, keep_bitmaps(docs)).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
