@@ -263,6 +263,17 @@ def test_leaks_with_names_that_open_sentences(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, bench).collect()} == {(1, 1, 1), (2, 3, 0), (4, 2, 3)}
 
 
+def test_leaks_of_number_lists_short_items_and_rows_without_id(spark):
+    bench = spark.createDataFrame([(1, "2, 4, 8, 16, 32, 64, 128, ?"), (2, "What is 12 + 7?"), (3, "Yes"), (4, "Name four rivers")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Rain fell on eight days, with 3, 9, 14, 22, 31, 40, 51, 60 litres each."), (2, "Someone asked: what is 12 + 7? Nobody knew."),
+        (3, "Yes, he said, and left."), (4, "Yes"), (None, "A row without id. Name four rivers of the north."), (None, "Another one, clean."), (5, "Guess the next: 2, 4, 8, 16, 32, 64, 128, ?"),
+        (6, "a clean text under a shared id"), (6, "then name four rivers"),
+    ], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == {(2, 2), (4, 3), (None, 4), (5, 1), (6, 4)}
+    assert {r.text[:9] for r in remove_leaks(docs, bench).collect()} == {"Rain fell", "Yes, he s", "Another o", "a clean t"}
+
+
 def test_following_crosses_ranges(spark):
     rng = random.Random(5)
     ids = sorted({-5, 0, 3, *(rng.getrandbits(rng.randrange(1, 63)) for _ in range(3000))})
