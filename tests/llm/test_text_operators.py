@@ -225,6 +225,18 @@ def test_terms_are_found_far_from_the_entity_and_without_it(spark):
     assert texts[0] == f"<TERM> {far} <EMAIL> {far} <TERM>" and texts[2] == "hello <TERM>"
 
 
+def test_ordinary_words_stay(spark):
+    # Invented people and addresses.
+    few = [(0, "the quarterly report is ready, write to ann@corp.example"), (1, "the bill is paid"), (2, "nobody was there")]
+    docs = spark.createDataFrame(few, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in sanitise(docs).collect()} == {**dict(few), 0: "the quarterly report is ready, write to <EMAIL>"}
+    # A word that met an address once stays in the other texts, however many there are in all.
+    rows = [(0, "hello Li, the ledger is ready, write to li@corp.example")] + [(k, f"hello the ledger is ready {k}") for k in range(1, 4)]
+    docs = spark.createDataFrame(rows + [(k, f"hello there again {k}") for k in range(4, 5000)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in sanitise(docs).where("doc_id < 4").collect()}
+    assert texts[1] == rows[1][1] and "ledger is ready" in texts[0] and "Li," not in texts[0]
+
+
 def test_leaks_with_other_numbers_and_names(spark, odd, none):
     item = "Anna has 12 apples and buys 30 kg of pears from Bob for 5 dollars, how many does Anna have after 12 days?"
     bench = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

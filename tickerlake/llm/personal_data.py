@@ -2,10 +2,10 @@
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers.  Taking
 those out is not enough when a word of the text occurs with hardly anybody else, so
-corpus co-occurrence measures disclosure: the share of an entity's information
-that a term supplies, PMI(term, entity) / IC(entity).  It is 1 for a term never
-met without the entity and 0 for an unrelated one.  Terms above one threshold
-are removed wherever they stand, those above a lower one are generalised.
+corpus co-occurrence measures disclosure: how many bits about an entity stay
+open for a reader who knows the term.  None are for a term never met without the
+entity, and the fewer texts show it, the more are assumed to.  Terms that leave almost
+nothing open are removed wherever they stand, those that leave a little are generalised.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.session import checkpoint_dir
@@ -29,10 +29,12 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{3,}")
-#: Up to this number, rows of a small table are sent to every task; more are
-#: joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+TERM = re.compile(r"[^\W\d_]{2,}")
+#: A table up to this size is sent to every task; a larger one is joined by shuffle.
+BROADCAST_BYTES = 64 << 20
+#: Bits that a term must tell about an entity at least.  In a few texts every
+#: word is rare, and goes with an entity by chance.
+LEAST_BITS = 4
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -69,14 +71,16 @@ def find_terms(text: str, kinds: dict[str, str]) -> list[tuple[str, int, int]]:
     return [(kind, a, b) for kind, a, b in words if kind and not any(taken[a:b])]
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_at: float = 0.95, generalise_at: float = 0.85) -> DataFrame:
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_below: float = 0.5, generalise_below: float = 1.5) -> DataFrame:
     """``id``, ``digest`` of the text, and ``spans`` of every row.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive).
     Besides the four kinds of personal data, ``remove`` and ``generalise`` mark
     terms that disclose an entity, in all texts that hold them.  Terms and
-    entities meet when they are in one text, however far apart.  Few contexts prove less than many: each term
-    counts as met once more without the entity.  NULL texts are empty.  Repeated rows keep their rows, rows
+    entities meet when they are in one text, however far apart.  The thresholds are
+    bits that a term leaves open: minus the logarithm of the chance that a text with the
+    term holds the entity, by its lower confidence bound.  The size of the corpus does
+    not move it, so ordinary words stay.  NULL texts are empty.  Repeated rows keep their rows, rows
     with a NULL id are scanned too, and other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
@@ -112,33 +116,39 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove
     # Everything is counted in different texts.  Each of n copies counts as 1/n,
     # which needs no shuffle of the words to tell them apart.
     texts = scanned.groupBy("digest").agg(F.count("*").alias("copies")).checkpoint()
-    copied = _small(texts.where("copies > 1"))
-    terms = F.explode(F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda t: F.length(t) >= 3)).alias("term")
+    copied = _small(texts.where("copies > 1"), F.lit(16))
+    terms = F.explode(F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda t: F.length(t) >= 2)).alias("term")
     words = keyed.join(copied, "digest", "left").select("copies", terms)
     # Counted before the join, so that a very common word is shuffled once for each task.
     spread = words.groupBy("term").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("n_term"))
     total = F.lit(float(max(texts.count(), 2)))
-    near = keyed.join(_small(held.select("digest").distinct()), "digest").select("digest", terms).distinct()
-    ic = F.log(F.greatest(total / F.col("n_entity"), F.lit(2.0)))
+    near = keyed.join(_small(held.select("digest").distinct(), F.lit(8)), "digest").select("digest", terms).distinct()
     # Terms too common for the threshold even if they met the entity in all its texts are not paired with it.
-    rare = F.log((F.col("n_term") + 1) / F.col("n_entity")) <= (1 - generalise_at) * ic + 1e-9
+    rare = F.col("n_term") * 2**-generalise_below <= F.col("n_entity")
     together = near.join(spread, "term").join(groups, "digest").where(rare).groupBy("group", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
+    chance = _lower_bound(F.least("n_both", "n_term"), F.col("n_term"))
     disclosed = (
-        together.withColumn("share", 1 - F.log(F.greatest((F.col("n_term") + 1) / F.col("n_both"), F.lit(1.0))) / ic)
-        .where(F.col("share") >= generalise_at)
-        .groupBy("term").agg(F.max(F.when(F.col("share") >= remove_at, "remove").otherwise("generalise")).alias("kind"))
+        together.withColumn("open", -F.log2(chance))
+        .where((F.col("open") <= generalise_below) & (F.log2(total / F.col("n_entity")) - F.col("open") >= LEAST_BITS))
+        .groupBy("term").agg(F.max(F.when(F.col("open") <= remove_below, "remove").otherwise("generalise")).alias("kind"))
         .checkpoint()
     )
-    hits = keyed.select("digest", terms).join(_small(disclosed), "term").groupBy("digest").agg(F.collect_set(F.struct("term", "kind")).alias("terms")).checkpoint()
-    marked = keyed.join(_small(hits), "digest").select("id", "digest", "text", "terms")
+    hits = keyed.select("digest", terms).join(_small(disclosed, F.octet_length("term") + 16), "term").groupBy("digest").agg(F.collect_set(F.struct("term", "kind")).alias("terms")).checkpoint()
+    marked = keyed.join(_small(hits, F.aggregate("terms", F.lit(16), lambda n, t: n + F.octet_length(t["term"]) + 32)), "digest").select("id", "digest", "text", "terms")
     added = marked.mapInArrow(mark, f"id2 {kind}, digest2 long, added {SPANS}").dropDuplicates(["id2", "digest2"])
     joined = scanned.join(added, F.col("id").eqNullSafe(F.col("id2")) & (F.col("digest") == F.col("digest2")), "left")
     return joined.select("id", "digest", F.concat("base", F.coalesce("added", F.array().cast(SPANS))).alias("spans"))
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """``table``, sent to every task unless it is long."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _lower_bound(hits: Column, tries: Column) -> Column:
+    """Wilson's lower bound, one standard error down, of a chance seen as ``hits`` of ``tries``."""
+    p = hits / tries
+    return (p + 0.5 / tries - F.sqrt(p * (1 - p) / tries + 0.25 / (tries * tries))) / (1 + 1 / tries)
+
+
+def _small(table: DataFrame, size: Column) -> DataFrame:
+    """``table``, sent to every task unless its rows, of ``size`` bytes each, are too many."""
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else table
 
 
 def redact(text: str, spans: list[dict]) -> str:
