@@ -22,7 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents in no known language; fill in a missing ``lang``.
 
     The classifiers learn from the documents that have a language.  Without
-    any such document nothing can be told apart, and all stay.
+    any such document nothing can be told apart, and all stay.  Texts that are NULL
+    or have no letter are in no language; repeated rows keep their rows.
     """
     model = fit_languages(docs)
     if not model.names:
@@ -32,28 +33,35 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate component.
+    """Keep one document of every near-duplicate component, that of the smallest id.
 
-    Rows that repeat an id count once; rows without an id stay.
+    Different texts that share an id, or have none, are documents of their own;
+    repeated rows are one.  All texts without words, NULL ones included, are alike.
     """
-    first = near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    keyed = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    first = near_duplicates(keyed, "__key", shingle_words=3, max_bits=2).where("__key = component_id").select("__key").distinct()
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
+    """Drop documents that hold an item of the ``benchmark`` table.
+
+    Rows without text hold none; repeated rows stay or go together.
+    """
     return remove_leaks(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and disclosing terms in every text."""
+    """Replace personal data and disclosing terms in every text.
+
+    Every row stays, and ``n_chars`` follows the new text; both are NULL for a NULL text.
+    """
     cleaned = sanitise(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text: ``doc_id`` and ``ids``."""
+    """Token ids of every text: ``doc_id`` and ``ids``, none for an empty or NULL text."""
     return encode(docs)
 
 
