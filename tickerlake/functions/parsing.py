@@ -73,6 +73,11 @@ def week_keys(c, iso_year: bool = False) -> tuple[Column, Column]:
     return ano.alias("ano"), F.weekofyear(c).cast("int").alias("semana")
 
 
+def parse_symbol_code(c) -> Column:
+    """Share code of a symbol: upper case, without white space around it or ``.SA``."""
+    return F.regexp_replace(F.upper(F.trim(_col(c))), r"\.SA$", "")
+
+
 def url_origin(url) -> Column:
     """Scheme, '://' and host of a URL, without path or trailing slash."""
     return F.regexp_extract(_col(url), r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)

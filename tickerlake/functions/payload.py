@@ -44,13 +44,13 @@ def status_from_keys(keys: Column) -> Column:
 def is_json(text) -> Column:
     """Whether the text is exactly one valid JSON value (NULL: no).
 
-    Set in front of a further element, anything but one value gives an array
-    of another size: text behind the value, two values, or nothing at all.
-    Repeated keys are valid.
+    Set in front of a further element, its own hash, anything but one value gives
+    an array of another size or end: text behind the value, two values, nothing at
+    all, or a text that closes the array itself.  Repeated keys are valid.
     """
-    framed = F.concat(F.lit("["), _col(text), F.lit(",0]"))
-    values = F.from_json(framed, "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(values) == 2, F.lit(False))
+    digest = F.xxhash64(_col(text)).cast("string")
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit(","), digest, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == digest), F.lit(False))
 
 
 def object_keys(text) -> Column:

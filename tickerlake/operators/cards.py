@@ -67,6 +67,24 @@ def complete_cards(cards: DataFrame) -> DataFrame:
     return cards.where(is_complete(F.struct("titulo", "link", "categoria")))
 
 
+def recover_cards(pages: DataFrame, selectors: dict | None = None) -> DataFrame:
+    """Cards of pages on which the known card classes find nothing.
+
+    They are found by structure, see ``html_cards.recover_cards``.  A card's
+    category is its first piece of text outside the heading that is a category of
+    complete cards on any page; NULL if there is none.
+    """
+    fetched = pages.where(F.col("html").isNotNull())
+    known = complete_cards(extract_cards(fetched, selectors)).where("categoria != ''").select(F.col("categoria").alias("piece")).distinct()
+    found = fetched.select("page_id", "html").mapInArrow(
+        partial(html_cards.recovered_batches, selectors=selectors),
+        "page_id bigint, cards array<struct<position:int,titulo:string,link:string,pieces:array<string>>>",
+    ).select("page_id", F.explode("cards").alias("c")).select("page_id", "c.*")
+    named = found.select("page_id", "position", F.posexplode("pieces").alias("k", "piece")).join(known, "piece")
+    first = named.groupBy("page_id", "position").agg(F.min_by("piece", "k").alias("categoria"))
+    return found.drop("pieces").join(first, ["page_id", "position"], "left").select("page_id", "position", "titulo", "link", "categoria")
+
+
 def page_card_counts(pages: DataFrame) -> DataFrame:
     """Per crawled page (with url and crawl time): card counts by outcome."""
     pc = page_cards(pages, keep=("url", "fetched_at"))

@@ -173,6 +173,58 @@ def extract_cards(html: str | None, selectors: dict | None = None) -> list[tuple
     return cards
 
 
+def recover_cards(html: str, selectors: dict | None = None) -> list[dict]:
+    """Cards of a page whose card classes are unknown, found by structure.
+
+    A card is a largest element with exactly one heading (h2).  Each has its
+    ``position``, the ``titulo`` and ``link`` of the heading's first anchor with an
+    href, and the ``pieces`` of text outside the heading.  Cards without a
+    title are left out, but count for the position.  Pages with known cards, or with
+    fewer than two headings, give none.
+    """
+    root = parse_page(html)
+    nodes = list(root.descendants())
+    wanted = list({**DEFAULT_SELECTORS, **(selectors or {})}["card_classes"])
+    if any(n.tag == "div" and n.classes() == wanted for n in nodes):
+        return []
+    headings = {id(root): 0}
+    for node in nodes:
+        headings[id(node)] = int(node.tag == "h2")
+    for node in reversed(nodes):
+        headings[id(node.parent)] += headings[id(node)]
+    if headings[id(root)] < 2:
+        return []
+    found = []
+    for position, card in enumerate(n for n in nodes if headings[id(n)] == 1 and headings[id(n.parent)] > 1):
+        heading = card if card.tag == "h2" else card.find(lambda n: n.tag == "h2")
+        anchor = heading.find(lambda n: n.tag == "a" and "href" in n.attrs)
+        if anchor is not None and anchor.text():
+            pieces = [] if heading is card else list(_pieces_outside(card, heading))
+            found.append({"position": position, "titulo": anchor.text(), "link": anchor.attrs["href"], "pieces": pieces})
+    return found
+
+
+def _pieces_outside(card: Element, heading: Element):
+    stack = [card]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            if node.strip():
+                yield node.strip()
+        elif node is not heading and node.tag not in HIDDEN_TEXT_TAGS:
+            stack.extend(reversed(node.children))
+
+
+def recovered_batches(batches, selectors: dict | None = None):
+    """mapInArrow body: ``page_id`` and ``html`` to ``page_id`` and ``cards``, the recovered ones."""
+    import pyarrow as pa
+
+    card_type = pa.struct([("position", pa.int32()), ("titulo", pa.string()), ("link", pa.string()), ("pieces", pa.list_(pa.string()))])
+    for batch in batches:
+        cards = [recover_cards(html, selectors) for html in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(cards, pa.list_(card_type))], names=["page_id", "cards"])
+
+
 def cards_batches(batches, selectors: dict | None = None):
     """mapInArrow body: page batches -> the same columns without ``html``,
     plus ``cards``, the list of the page's cards."""

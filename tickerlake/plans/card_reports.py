@@ -39,6 +39,11 @@ def complete_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.complete_cards(extract_cards(spark, data_dir))
 
 
+def recover_cards_after_layout_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards of pages whose changed layout hides them from the known classes."""
+    return C.recover_cards(_pages(spark, data_dir))
+
+
 def card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: cards found, kept, skipped, missing parts, layout flag."""
     return C.card_audit(C.page_card_counts(_pages(spark, data_dir)))

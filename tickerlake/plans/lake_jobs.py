@@ -71,13 +71,8 @@ def bronze_silver_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_silver_news(spark: SparkSession, root: str) -> DataFrame:
-    """Silver news from every bronze news export file (declared schema)."""
-    raw = (
-        spark.read.schema(BRONZE_NEWS_FILE)
-        .option("mode", "PERMISSIVE")
-        .json(f"{root.rstrip('/')}/news_data")
-    )
-    return N.silver_news_from_fields(raw)
+    """Silver news from every bronze news export file, JSON Lines or arrays."""
+    return N.silver_news(B.exported_documents(spark, root))
 
 
 def transform_bronze_to_gold(spark: SparkSession, root: str) -> dict[str, str]:

@@ -5,9 +5,9 @@ from tickerlake.sources.bronze import (
     read_bronze_news,
     read_bronze_quotes,
     scan_news_collection,
-    scan_pages,
     scan_quote_responses,
 )
+from tickerlake.sources.page_store import scan_pages
 from tickerlake.sources.lake import read_gold, read_silver, read_silver_range
 
 __all__ = [
