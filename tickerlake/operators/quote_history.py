@@ -52,6 +52,22 @@ def quote_bar_history(silver: DataFrame) -> DataFrame:
     )
 
 
+def changed_quotes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Trading days filled, lost or changed between two states of the latest quotes.
+
+    Both states meet in one grouping, so NULL symbols match each other.  Rows
+    without a day are left out.
+    """
+    bar, none = F.struct(*BAR), F.lit(None)
+    old = before.select("symbol", "data_referencia", bar.alias("old"), none.alias("new"))
+    new = after.select("symbol", "data_referencia", none.alias("old"), bar.alias("new"))
+    both = old.union(new).where("data_referencia is not null").groupBy("symbol", "data_referencia").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "filled").when(F.col("new").isNull(), "lost").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "symbol", "data_referencia", change.alias("change"), F.col("old.close").alias("old_close"), F.col("new.close").alias("new_close")
+    )
+
+
 def quote_gaps(silver: DataFrame) -> DataFrame:
     """Trading days that earlier bodies of a symbol held and its latest lacks.
 

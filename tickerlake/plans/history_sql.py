@@ -33,6 +33,16 @@ FROM starts WHERE is_start
 
 _ALL_CALLS = _SILVER.replace("FROM quote_responses", "FROM (FROM quote_responses UNION ALL FROM quote_refetches)")
 
+APPLY_QUOTE_REFETCHES_SQL = f"""
+SELECT coalesce(o.symbol, n.symbol), coalesce(o.data_referencia, n.data_referencia),
+       CASE WHEN o.found IS NULL THEN 'filled' WHEN n.found IS NULL THEN 'lost' ELSE 'changed' END, o.close, n.close
+FROM (WITH {_LATEST} SELECT *, true AS found FROM latest WHERE data_referencia IS NOT NULL) o
+FULL JOIN (WITH {_LATEST.replace("FROM quote_responses", "FROM (FROM quote_responses UNION ALL FROM quote_refetches)")}
+           SELECT *, true AS found FROM latest WHERE data_referencia IS NOT NULL) n
+ON o.symbol IS NOT DISTINCT FROM n.symbol AND o.data_referencia = n.data_referencia
+WHERE (o.found, o.open, o.high, o.low, o.close, o.volume) IS DISTINCT FROM (n.found, n.open, n.high, n.low, n.close, n.volume)
+"""
+
 QUOTE_GAPS_SQL = f"""
 WITH {_ALL_CALLS},
 dated AS (SELECT symbol, data_referencia, snapshot_date, response_id FROM silver WHERE data_referencia IS NOT NULL),
@@ -113,6 +123,7 @@ SELECT *, lake_rows - source_rows AS difference FROM compared
 """
 
 BY_QUERY = {
+    "apply_quote_refetches": APPLY_QUOTE_REFETCHES_SQL,
     "price_trends": PRICE_TRENDS_SQL,
     "quote_bar_history": QUOTE_BAR_HISTORY_SQL,
     "quote_gaps": QUOTE_GAPS_SQL,

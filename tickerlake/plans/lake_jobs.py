@@ -18,6 +18,7 @@ from tickerlake import sinks
 from tickerlake.operators import cards as C
 from tickerlake.operators import monitoring as M
 from tickerlake.operators import news as N
+from tickerlake.operators import quote_history as H
 from tickerlake.operators import quotes as Q
 from tickerlake.schemas import BRONZE_NEWS_FILE, NEWS_DOCUMENTS, VOLUME_METRICS
 from tickerlake.session import run_folder, use_utc
@@ -57,6 +58,22 @@ def land_quote_responses(responses: DataFrame, root: str) -> DataFrame:
     return landed
 
 
+def load_refetched_quotes(spark: SparkSession, responses: DataFrame, refetches: DataFrame, root: str) -> None:
+    """Land quotes that were requested again, then rebuild the quote tables.
+
+    A refetch replaces a landed body only if it is the later call, so it is
+    judged beside the earlier calls of its symbol and snapshot day.  Other keys
+    are neither read again nor written.
+    """
+    symbol = Q.landing_symbol("symbol").alias("land_symbol")
+    keys = refetches.select(symbol, "snapshot_date").distinct()
+    earlier = responses.select("*", symbol).join(keys, ["land_symbol", "snapshot_date"], "left_semi").select(*responses.columns)
+    land_quote_responses(earlier.unionByName(refetches), root)
+    paths = lake_paths(root)
+    sinks.write_silver(bronze_silver_quotes(spark, root), paths["silver_quotes"])
+    sinks.write_gold(Q.weekly_quote_summary(L.read_silver(spark, paths["silver_quotes"], "quotes")), paths["gold_weekly"])
+
+
 def export_news_to_bronze(docs: DataFrame, root: str, day: dt.date) -> bool:
     """Export the collection as ``day``'s bronze news file (skipped if empty)."""
     return sinks.write_bronze_news(docs, root, day)
@@ -145,6 +162,27 @@ def land_quote_responses_report(spark: SparkSession, data_dir: str, root: str |
     return written.join(ids, ["symbol", "snapshot_date"])
 
 
+def apply_quote_refetches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the refetched quotes into the lake and list every trading day this
+    filled, changed or lost, with its close before and after."""
+    use_utc(spark)
+    root = root or run_folder(spark, "refetches")
+    responses, refetches = (read_table(spark, data_dir, t) for t in ("quote_responses", "quote_refetches"))
+
+    def store_latest(calls: DataFrame, name: str) -> DataFrame:
+        """Latest quotes of the bodies now in the lake; the calls tell their order."""
+        order = Q.select_landing_winners(Q.classify_quote_responses(calls)).select("symbol", "snapshot_date", "response_id")
+        bodies = B.scan_quote_responses(spark, root).join(order, ["symbol", "snapshot_date"])
+        latest = Q.latest_snapshot_quotes(Q.silver_quotes(bodies, keep=("snapshot_date", "response_id")))
+        latest.write.parquet(f"{root}/reports/{name}")
+        return spark.read.parquet(f"{root}/reports/{name}")
+
+    land_quote_responses(responses, root)
+    before = store_latest(responses, "quotes_before")
+    load_refetched_quotes(spark, responses, refetches, root)
+    return H.changed_quotes(before, store_latest(responses.unionByName(refetches), "quotes_after"))
+
+
 def scan_quote_responses_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land every response, then scan the landed files back by path."""
     use_utc(spark)
