@@ -1,0 +1,50 @@
+"""Licence notices as they stand in real files: wrapped, commented, look-alike."""
+
+from __future__ import annotations
+
+import textwrap
+
+import pytest
+
+from tickerlake.llm.licenses import LEGAL, NOTICES, find_licenses
+
+PLAIN = ["the committee met on monday to discuss the harvest", "rain fell on the hills all week", "she sold the old boat to her brother"]
+
+
+@pytest.fixture(scope="module")
+def found(spark):
+    """Families found in every notice, wrapped at 60 characters behind comment
+    marks between ordinary lines, and in look-alikes met in the wild."""
+    wild = {
+        "cc-by-nc-sa": "CC BY-NC-SA 4.0", "cc-by-nd": "This work is licensed under the Creative Commons Attribution-NoDerivs 3.0 Unported License.",
+        "agpl": "it is licensed under the GNU Affero General Public License version 3", "lgpl": "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+    }
+    cases = [(family, notice) for family, notices in NOTICES.items() for notice in notices] + list(wild.items())
+    rows = [(k, f"{PLAIN[k % 3]} {k}.\n{PLAIN[(k + 1) % 3]}.") for k in range(1000, 1400)]
+    for k, (_, notice) in enumerate(cases):
+        rows.append((k, "\n".join([f"{PLAIN[k % 3]}.", *(f" * {line}" for line in textwrap.wrap(notice, 60)), "", f"{PLAIN[(k + 1) % 3]}."])))
+    got: dict = {}
+    for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, []).append((r.paragraph, r.family))
+    return cases, got
+
+
+def test_wrapped_notices_get_their_own_family(found):
+    cases, got = found
+    assert {k: (notice, got.get(k)) for k, (family, notice) in enumerate(cases) if got.get(k) != [(1, family)]} == {}
+
+
+def test_ordinary_paragraphs_have_no_family(found):
+    assert all(k < len(found[0]) for k in found[1])
+
+
+def test_every_notice_has_a_legal_word():
+    import re
+
+    assert [n for ns in NOTICES.values() for n in ns if not re.search(LEGAL, n)] == []
+
+
+def test_repeated_rows_and_missing_ids_keep_their_notices(spark):
+    text = "Licensed under the Apache License,\nVersion 2.0."
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (1, "Released under the MIT License."), (2, None), (3, "")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.family) for r in find_licenses(docs).collect()) == [(0, "apache"), (1, "apache"), (1, "apache"), (1, "mit")]

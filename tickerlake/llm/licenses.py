@@ -2,9 +2,12 @@
 
 A logistic regression over hashed word n-grams assigns each paragraph to a
 licence family or to none.  It learns the families from their usual notices and
-"none" from paragraphs of the corpus itself; the chance needed for a family is
-calibrated on further such paragraphs.  A prediction then has to be confirmed by
+"none" from paragraphs of the corpus itself; the chance needed for a notice is
+calibrated on further such paragraphs.  Families that differ in a word or two
+are told apart by those words.  A prediction then has to be confirmed by
 comparing the paragraph's words with the family's notices.
+
+A paragraph is a line, or a sentence wrapped over several lines.
 """
 
 from __future__ import annotations
@@ -13,24 +16,65 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Usual short notices of each licence family.
+from tickerlake.session import checkpoint_dir
+
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_CREATIVE_COMMONS = {
+    "cc-by": "Attribution", "cc-by-nc": "Attribution-NonCommercial", "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike", "cc-by-nd": "Attribution-NoDerivatives", "cc-by-sa": "Attribution-ShareAlike",
+}
+#: Usual notices of each licence family.
 NOTICES = {
-    "apache": ("Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the Apache License.", "SPDX-License-Identifier: Apache-2.0"),
-    "bsd": ("Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted.", "SPDX-License-Identifier: BSD-3-Clause"),
-    "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
-    "cc-by-nc": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."),
-    "cc-by-sa": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."),
-    "gpl": ("This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and modify it under the terms of the GNU General Public License.", "SPDX-License-Identifier: GPL-3.0"),
-    "lgpl": ("Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0"),
-    "mit": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.", "SPDX-License-Identifier: MIT"),
+    "agpl": (
+        "Licensed under the GNU Affero General Public License, version 3.", _GNU_HEADER.format("Affero General Public License", 3), "SPDX-License-Identifier: AGPL-3.0",
+    ),
+    "apache": (
+        "Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the Apache License.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.', "SPDX-License-Identifier: Apache-2.0",
+    ),
+    "bsd": (
+        "Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "SPDX-License-Identifier: BSD-3-Clause",
+    ),
+    "gpl": (
+        "This work is licensed under the GNU General Public License, version 3.", _GNU_HEADER.format("General Public License", 3),
+        "This program is free software: you can redistribute it and modify it under the terms of the GNU General Public License.", "SPDX-License-Identifier: GPL-3.0",
+    ),
+    "lgpl": (
+        "Licensed under the GNU Lesser General Public License, version 3.", _GNU_HEADER.format("Lesser General Public License", "2.1"), "SPDX-License-Identifier: LGPL-3.0",
+    ),
+    "mit": (
+        "Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:", "SPDX-License-Identifier: MIT",
+    ),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"),
+} | {
+    family: (
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"This work is licensed under the Creative Commons {name} 3.0 Unported License.", f"Licensed under CC {family[3:].upper()} 4.0.", f"{family[3:].upper()} Creative Commons {name}",
+    )
+    for family, name in _CREATIVE_COMMONS.items()
+}
+#: Words and word pairs that tell look-alike families apart, by what they add to
+#: the plainest family of their kind.
+MARKS = {
+    "gpl": {"agpl": ("affero", "agpl"), "lgpl": ("lesser", "lgpl", "library general")},
+    "cc-by": {
+        "nc": ("noncommercial", "non commercial", "by nc"), "nd": ("noderivatives", "noderivs", "no derivatives", "by nd", "nc nd"),
+        "sa": ("sharealike", "share alike", "by sa", "nc sa"),
+    },
 }
-#: Words of a legal notice; paragraphs with one don't serve as examples of "none".
+#: Words of a legal notice.  Sentences with one don't serve as examples of "none",
+#: and only they can be a wrapped notice.
 LEGAL = r"(?i)licen[cs]|copyright|redistribut|permission|creative commons"
-NONE = "none"
 
 
 def words_of(text: Column) -> Column:
@@ -44,10 +88,42 @@ def with_terms(paragraphs: DataFrame) -> DataFrame:
     return words.withColumn("terms", F.concat("words", pairs))
 
 
-def paragraphs_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``paragraph`` (from 0) and ``text`` of every non-blank line."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
-    return lines.where(F.trim("text") != "")
+def paragraphs_of(docs: DataFrame, id_col: str, text_col: str, widest: int = 120) -> DataFrame:
+    """Every non-blank line, and every wrapped sentence with a legal word.
+
+    A line goes on in the next one if it has at most ``widest`` characters and no
+    mark that ends a sentence.  ``paragraph`` is the first line's number, from 0;
+    ``version`` tells texts of the same ``id`` apart, ``sentence`` is the first line of
+    the sentence that a line belongs to, and ``legal`` whether that has a legal word.
+    """
+    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.split(text_col, "\n").alias("lines"))
+
+    def goes_on(line: Column) -> Column:
+        return (F.length(line) <= widest) & line.rlike(r"[\p{L}\p{N}]") & ~line.rlike(r"[.!?:]\s*$")
+
+    first = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda k: (k == 0) | ~goes_on(F.get("lines", k - 1)))
+    firsts = lines.where("lines is not null").withColumn("first", first)
+    size = F.coalesce(F.get("first", F.col("k") + 1), F.size("lines")) - F.col("sentence")
+    sentences = firsts.select("*", F.posexplode("first").alias("k", "sentence")).select("id", "version", "sentence", F.slice("lines", F.col("sentence") + 1, size).alias("lines"))
+    single = F.transform("lines", lambda line, k: F.struct((F.col("sentence") + k).alias("paragraph"), F.lit(False).alias("wrapped"), line.alias("text")))
+    whole = F.struct(F.col("sentence").alias("paragraph"), F.lit(True).alias("wrapped"), F.array_join("lines", " ").alias("text"))
+    legal = sentences.withColumn("legal", F.exists("lines", lambda line: line.rlike(LEGAL)))
+    both = F.when(F.col("legal") & (F.size("lines") > 1), F.array_append(single, whole)).otherwise(single)
+    return legal.select("id", "version", "sentence", "legal", F.explode(both).alias("p")).select("id", "version", "sentence", "legal", "p.*").where(F.trim("text") != "")
+
+
+def _family(predicted: Column) -> Column:
+    """The look-alike of the predicted family that has exactly the marks in ``terms``."""
+    found = predicted
+    for plain, marks in MARKS.items():
+        kin = [f for f in NOTICES if f == plain or f in marks or f.startswith(f"{plain}-")]
+        has = {m: F.arrays_overlap("terms", F.array(*[F.lit(t) for t in terms])) for m, terms in marks.items()}
+        if plain == "gpl":
+            exact = F.when(has["agpl"], "agpl").when(has["lgpl"], "lgpl").otherwise(plain)
+        else:
+            exact = F.concat(F.lit(plain), *[F.when(has[m], f"-{m}").otherwise("") for m in sorted(marks)])
+        found = F.when(predicted.isin(kin), exact).otherwise(found)
+    return found
 
 
 def find_licenses(
@@ -55,43 +131,68 @@ def find_licenses(
 ) -> DataFrame:
     """``id_col``, ``paragraph``, ``family``, ``chance`` and ``overlap`` of each notice.
 
-    ``examples`` bounds the corpus paragraphs used for fitting, and as many more
-    for calibration; hashes of the text choose them.  ``false_alarms``
+    ``examples`` bounds the different corpus paragraphs expected for fitting, and as many
+    more for calibration; hashes of the text choose them.  ``false_alarms``
     is the share of ordinary paragraphs that may pass the calibrated chance, and
-    ``least_overlap`` the part of a notice's words that a paragraph must hold.
-    Every paragraph of every text is classified.  NULL and empty texts have no
-    paragraphs; repeated rows and NULL ids keep their rows; other columns are
-    ignored.
+    ``least_overlap`` the part of a notice's words that a paragraph must hold, of all
+    and of those that few kinds of licences use.
+    Every paragraph of every text is classified.  Of a wrapped sentence and its
+    lines, the one that holds more words of a notice is reported.  NULL and empty
+    texts have no paragraphs; repeated rows and NULL ids keep their rows; other
+    columns are ignored.
     """
     spark = docs.sparkSession
     every = paragraphs_of(docs, id_col, text_col)
-    plain = every.where(~F.col("text").rlike(LEGAL)).select("text", F.xxhash64("text").alias("h"))
-    # Most paragraphs drop out by their hash before the sort.
-    share = min(1.0, 4 * examples / max(docs.count(), 1))
-    plain = plain.where(F.pmod("h", F.lit(1 << 40)) < int(share * (1 << 40))).orderBy("h").limit(2 * examples)
-    ordinary = with_terms(spark.createDataFrame([(r.text, k % 2) for k, r in enumerate(plain.collect())], "text string, half int"))
+    lines = docs.agg(F.sum(F.length(text_col) - F.length(F.replace(F.col(text_col), F.lit("\n"))) + 1)).first()[0] or 1
+    share = min(1.0, 2 * examples / lines)
+    plain = every.where(~F.col("legal")).select("text", F.xxhash64("text").alias("h")).where(F.pmod("h", F.lit(1 << 40)) < int(share * (1 << 40)))
+    checkpoint_dir(spark)
+    ordinary = with_terms(plain.dropDuplicates(["h"])).select("terms", (F.shiftright("h", 41) % 2 == 0).alias("fit")).checkpoint()
     families = sorted(NOTICES)
-    notices = with_terms(spark.createDataFrame([(n, f, float(k)) for k, f in enumerate(families) for n in NOTICES[f]], "text string, family string, label double"))
-    none = float(len(families))
+    notices = with_terms(spark.createDataFrame([(n, float(k)) for k, f in enumerate(families) for n in NOTICES[f]], "text string, label double"))
     # The few notices weigh as much together as the ordinary paragraphs.
-    train = notices.select("terms", "label", F.lit(examples / 20.0).alias("weight")).union(ordinary.where("half = 0").select("terms", F.lit(none), F.lit(1.0)))
+    weight = examples / sum(map(len, NOTICES.values()))
+    train = notices.select("terms", "label", F.lit(weight).alias("weight")).union(ordinary.where("fit").select("terms", F.lit(float(len(families))), F.lit(1.0)))
     # So few rows fit in one task, which saves a shuffle for every step of the fit.
     tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
     model = Pipeline(stages=[tf, LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, family="multinomial")]).fit(train.coalesce(1))
 
     def classified(table: DataFrame) -> DataFrame:
-        chances = vector_to_array("probability")
-        scored = model.transform(table).withColumn("chances", F.slice(chances, 1, len(families)))
-        return scored.withColumn("chance", F.array_max("chances")).withColumn("best", F.array_position("chances", F.col("chance")).cast("int"))
+        """Add the ``chances`` of the families, and ``chance``, that of any notice."""
+        scored = model.transform(table).withColumn("chances", F.slice(vector_to_array("probability"), 1, len(families)))
+        return scored.withColumn("chance", F.aggregate("chances", F.lit(0.0), lambda a, b: a + b))
 
-    level = classified(ordinary.where("half = 1")).agg(F.percentile("chance", F.lit(1 - false_alarms))).first()[0]
+    level = classified(ordinary.where("not fit")).agg(F.percentile("chance", F.lit(1 - false_alarms))).first()[0]
     likely = classified(with_terms(every)).where(F.col("chance") > F.greatest(F.lit(level or 0.0), F.lit(0.5)))
-    known = F.array(*[F.lit(f) for f in families])
-    texts = F.create_map(*[x for f in families for x in (F.lit(f), F.array(*[F.array(*[F.lit(w) for w in _plain_words(n)]) for n in NOTICES[f]]))])
-    named = likely.withColumn("family", F.element_at(known, F.col("best")))
-    overlap = F.array_max(F.transform(texts[F.col("family")], lambda n: F.size(F.array_intersect(n, F.col("words"))) / F.size(F.array_distinct(n))))
-    return named.withColumn("overlap", overlap).where(F.col("overlap") >= least_overlap).select(F.col("id").alias(id_col), "paragraph", "family", "chance", "overlap")
-
-
-def _plain_words(notice: str) -> list[str]:
-    return "".join(c if c.isalnum() else " " for c in notice.lower()).split()
+    predicted = F.element_at(F.array(*[F.lit(f) for f in families]), F.array_position("chances", F.array_max("chances")).cast("int"))
+    texts = F.create_map(*[x for f in families for x in (F.lit(f), F.array(*[_words_to_compare(n) for n in NOTICES[f]]))])
+    named = likely.withColumn("family", _family(predicted))
+
+    def compared(notice: Column) -> Column:
+        held, telling = (F.size(F.array_intersect(notice[part], F.col("words"))) for part in ("every", "telling"))
+        return F.struct(F.least(held / F.size(notice["every"]), telling / F.size(notice["telling"])).alias("overlap"), held.alias("held"))
+
+    # Of the notices that are matched well enough, the longest counts.
+    matches = F.filter(F.transform(texts[F.col("family")], compared), lambda m: m["overlap"] >= least_overlap)
+    best = F.array_max(F.transform(matches, lambda m: F.struct(m["held"], m["overlap"])))
+    confirmed = named.withColumn("best", best).where("best is not null")
+    sentence = Window.partitionBy("id", "version", "sentence")
+    held = confirmed.withColumns({c: F.coalesce(F.max(F.when(F.col("wrapped") == (c == "whole"), F.col("best.held"))).over(sentence), F.lit(0)) for c in ("whole", "single")})
+    kept = held.where(F.col("wrapped") == (F.col("whole") > F.col("single")))
+    return kept.select(F.col("id").alias(id_col), "paragraph", "family", "chance", "best.overlap")
+
+
+def _plain_words(notice: str) -> set[str]:
+    return set("".join(c if c.isalnum() else " " for c in notice.lower()).split())
+
+
+def _words_to_compare(notice: str) -> Column:
+    """Words of a notice: ``every`` one, and those ``telling``, which fewer than three
+    kinds of licences use."""
+    kinds: dict[str, set[str]] = {}
+    for family, notices in NOTICES.items():
+        kind = "gpl" if family in MARKS["gpl"] else family[:5]
+        kinds.setdefault(kind, set()).update(*map(_plain_words, notices))
+    words = sorted(_plain_words(notice))
+    telling = [w for w in words if sum(w in used for used in kinds.values()) < 3]
+    return F.struct(F.array(*map(F.lit, words)).alias("every"), F.array(*map(F.lit, telling)).alias("telling"))
