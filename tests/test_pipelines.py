@@ -104,6 +104,21 @@ def test_landing_replaces_only_landed_keys(spark, responses, tmp_root):
     assert meta[dt.date(2025, 1, 3)] == (None, None, None, False)
 
 
+def test_each_landed_key_is_one_file_that_holds_just_the_body(spark, tmp_root):
+    from pathlib import Path
+
+    def land(text):
+        rows = [(text, symbol, dt.date(2025, 1, 2)) for symbol in ("AAA3.SA", "A/B=%C3 ç")]
+        sinks.write_bronze_quotes(spark.createDataFrame(rows, "body string, symbol string, snapshot_date date"), tmp_root)
+        assert {r["symbol"]: r["body"] for r in B.scan_quote_responses(spark, tmp_root).collect()} == {r[1]: text for r in rows}
+        files = [f for f in Path(tmp_root, "stock_data").rglob("*") if f.is_file()]
+        assert [f.read_bytes().decode() for f in files] == [text, text]
+        return {f.name for f in files}
+
+    # Streams notice a key that is landed again by the name of its file.
+    assert not land('{"Note": "ação"}\n') & land("{\r\n}")
+
+
 def export_doc(oid, link, cat, when):
     doc = {"_id": {"$oid": oid}, "titulo": "Bolsa sobe", "link": link, "fonte": "Example",
            "data_coleta": {"$date": when}}
