@@ -9,7 +9,7 @@ from tickerlake.operators import market_news as MN
 from tickerlake.operators import monitoring as M
 from tickerlake.operators import quote_history as H
 from tickerlake.operators import quotes as Q
-from tickerlake.plans import news_reports, quote_reports
+from tickerlake.plans import lake_jobs, news_reports, quote_reports
 from tickerlake.session import use_utc
 from tickerlake.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.quote_gaps(Q.silver_quotes(landed, keep=("snapshot_date", "response_id")))
 
 
+def apply_quote_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days that loading the refetched quotes into the lake filled, changed or lost."""
+    return lake_jobs.apply_quote_refetches(spark, data_dir)
+
+
 def plan_quote_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing market days to request again, and with which answer size."""
     return H.plan_quote_backfill(quote_reports.silver_quotes(spark, data_dir))
