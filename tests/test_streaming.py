@@ -11,6 +11,7 @@ from tests.conftest import data_root
 from tickerlake.operators import news as N
 from tickerlake.operators import quotes as Q
 from tickerlake.sinks import write_bronze_quotes
+from tickerlake.sources.bronze import parse_quote_files
 from tickerlake.sources.tables import read_table
 from tickerlake.streaming import incremental_silver, news_counts, weekly_latest
 
@@ -78,6 +79,19 @@ def test_incremental_silver_follows_keys_landed_again(spark, tmp_root):
     land("AAA", {"2025-01-02": "1", "2025-01-03": "2"})
     land("BBB", {"2025-01-03": "5"})
     assert land("AAA", {"2025-01-03": "3"}) == [("AAA", "2025-01-03", 3.0), ("BBB", "2025-01-03", 5.0)]
+
+
+def test_incremental_silver_parses_each_file_of_a_batch_once(spark, tmp_root):
+    body = '{"Meta Data": {"2. Symbol": "AAA"}, "Time Series (Daily)": {"2025-01-02": {"4. close": "1"}}}'
+    opened = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda symbol: opened.add(1) or symbol).asNondeterministic()
+    files = spark.createDataFrame([(body, "AAA", "2025-01-09")], "body string, land_symbol string, snapshot_date string")
+    batch = parse_quote_files(files.withColumn("land_symbol", count("land_symbol")))
+    incremental_silver.merge_silver_batch(batch, f"{tmp_root}/silver")
+    first = opened.value
+    incremental_silver.merge_silver_batch(batch, f"{tmp_root}/silver")
+    assert (first, opened.value) == (1, 3)  # the first batch has no table to search for its keys
+    assert incremental_silver.read_incremental_silver(spark, f"{tmp_root}/silver").count() == 1
     assert land("AAA", {}) == [("BBB", "2025-01-03", 5.0)]
     assert land("AAA", {"2025-01-02": "4"}) == [("AAA", "2025-01-02", 4.0), ("BBB", "2025-01-03", 5.0)]
 
