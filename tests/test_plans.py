@@ -8,7 +8,9 @@ import os
 import pytest
 
 from tests.conftest import data_root
+from tickerlake.operators import quotes as Q
 from tickerlake.plans import news_reports, quote_reports
+from tickerlake.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -37,3 +39,9 @@ def test_scan_reads_only_needed_columns(spark):
     df = quote_reports.classify_quote_responses(spark, os.path.join(data_root(), "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "http_status" not in text and "fetched_at" not in text
+
+
+def test_landing_parses_each_body_once(spark):
+    calls = Q.classify_quote_responses(read_table(spark, os.path.join(data_root(), "sf0.001"), "quote_responses"))
+    text = Q.select_landing_winners(calls)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(") == 1 and text.count("jsonObjectKeys(") == 1
