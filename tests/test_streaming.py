@@ -148,3 +148,12 @@ def test_weekly_latest_stream_groups_by_the_body_symbol(spark, tmp_root):
     got = weekly_latest.read_weekly_latest(spark, f"{tmp_root}/out")
     assert spark_rows(got) == spark_rows(expected)
     assert got.count() == 1
+
+
+def test_weekly_latest_stream_stores_each_part_in_one_file(spark, tmp_root):
+    """Bars kept from earlier batches are dealt out again with the new ones."""
+    responses = read_table(spark, os.path.join(data_root(), "sf0.001"), "quote_responses")
+    for batch in _waves(responses, "snapshot_date"):
+        weekly_latest.merge_weekly_batch(batch, f"{tmp_root}/state", f"{tmp_root}/out", buckets=2)
+    files = [len([n for n in names if n.endswith(".parquet")]) for _, _, names in os.walk(f"{tmp_root}/state/bars")]
+    assert max(files) == 1

@@ -145,7 +145,10 @@ def merge_weekly_batch(batch: DataFrame, state: str, target: str, buckets: int,
                 .join(changed.select(*KEY), KEY, "left_anti")
             )
         bars = new_bars if kept is None else kept.unionByName(new_bars)
-        _write(_with_markers(bars, affected).checkpoint(eager=True), bars_path, PARTS)
+        # Dealt anew, or the task that read most of the stored bars would write them as the largest files,
+        # which the next batch would again read in one task.
+        dealt = _with_markers(bars, affected).hint("rebalance", *PARTS)
+        _write(dealt.checkpoint(eager=True), bars_path, PARTS)
 
         stored = spark.read.parquet(bars_path).where(in_parts & ~F.col(MARKER))
         weekly = Q.weekly_quote_summary(Q.latest_snapshot_quotes(stored))
