@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlake import sinks
+from tickerlake.functions.payload import decode_bars, decode_payload
 from tickerlake.operators import monitoring as M
 from tickerlake.operators import news as N
 from tickerlake.operators import quotes as Q
@@ -73,6 +74,24 @@ def test_overlap_and_year_boundary(responses):
                                     .withColumn("response_id", F.lit(0))).count() == 4
 
 
+def test_sound_bodies_are_decoded_once_and_others_bar_by_bar(spark):
+    """The bodies, most of them malformed, are made up for the test."""
+    good = '{"1. open": "1.5", "5. volume": "7"}'
+    series = [
+        f'{{"a": {good}, "b": null}}', f'{{"a": {good}, "b": "text", "c": [1]}}', f'{{"a": null, "a": {good}}}',
+        '{"a": {"1. open": NaN, "2. high": 2.50}}', f'{{"a": {good}, "b": {{"1. op', "null", "[]",
+    ]
+    texts = [f'{{"Meta Data": {{"2. Symbol": "S"}}, "Time Series (Daily)": {s}}}' for s in series]
+    bodies = spark.createDataFrame(list(enumerate([*texts, "", None, "[1]"])), "response_id long, body string")
+    fields = ("response_id", "meta_symbol", "data_str", F.map_entries("bar").cast("string"))
+    got, expected = Q.series_entries(bodies, ("response_id",)), Q.payload_entries(bodies, decode_payload("body"), ("response_id",))
+    assert sorted(map(str, got.select(*fields).collect())) == sorted(map(str, expected.select(*fields).collect()))
+
+    # Repeated days aside, only the malformed ones are decoded again.
+    sound = decode_bars("body")["_corrupt_record"].isNull()
+    assert [r[0] for r in bodies.where(sound & F.col("body").isNotNull()).select("response_id").collect()][:2] == [0, 2]
+
+
 def test_response_policy_and_monitor(responses):
     c = Q.distinct_responses(Q.classify_quote_responses(responses))
     policy = {r["response_id"]: tuple(r)[1:] for r in Q.response_policy(c).collect()}
